@@ -166,14 +166,14 @@ class LogScaleModel:
         return out.drop(self.prediction_col, "features")
 
 
-def recursive_forecast(histories: DataFrame, scorer, mode: str, spec: ForecastSpec = DEFAULT_SPEC,
-                       on_step: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+def forecast_steps(histories: DataFrame, scorer, mode: str, spec: ForecastSpec = DEFAULT_SPEC,
+                   on_step: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
     """Forecast every horizon week per pair, feeding each forecast back as history.
 
     ``histories`` holds store_id, product_id, hist (quantities, oldest first)
-    and price.  Returns week (ISO week), store_id and product_id as long, and
-    quantity.  ``on_step`` may cut the lineage of long horizons, for example
-    with ``DataFrame.checkpoint``.
+    and price.  Returns one row per pair and step with the keys as given,
+    step (1 = first horizon week), week_start and quantity.  ``on_step`` may
+    cut the lineage of long horizons, for example with a checkpoint.
     """
     state = histories.select(*KEYS, F.col("hist").cast("array<double>").alias("hist"), "price",
                              F.array().cast("array<long>").alias("forecast"))
@@ -188,12 +188,30 @@ def recursive_forecast(histories: DataFrame, scorer, mode: str, spec: ForecastSp
         )
         if on_step is not None:
             state = on_step(state, i)
-    weeks = F.array(*[F.lit(int(w.isocalendar()[1])) for w in spec.horizon])
     exploded = state.select(*KEYS, F.posexplode("forecast").alias("_i", "quantity"))
     return exploded.select(
-        F.element_at(weeks, F.col("_i") + 1).cast("int").alias("week"),
+        *KEYS,
+        (F.col("_i") + 1).cast("int").alias("step"),
+        F.date_add(F.lit(spec.horizon_start), (F.col("_i") * 7).cast("int")).alias("week_start"),
+        F.col("quantity").cast("long").alias("quantity"),
+    )
+
+
+def delivery_format(steps: DataFrame) -> DataFrame:
+    """Delivery columns: ISO week (no year), keys as long, quantity.
+
+    Under ANSI evaluation a key that is not a whole number in long range
+    makes the job fail rather than write a null.
+    """
+    return steps.select(
+        F.weekofyear("week_start").cast("int").alias("week"),
         F.col("store_id").cast("long").alias("store_id"),
         F.col("product_id").cast("long").alias("product_id"),
         F.col("quantity").cast("long").alias("quantity"),
     )
 
+
+def recursive_forecast(histories: DataFrame, scorer, mode: str, spec: ForecastSpec = DEFAULT_SPEC,
+                       on_step: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+    """The recursive forecast in delivery format."""
+    return delivery_format(forecast_steps(histories, scorer, mode, spec, on_step))

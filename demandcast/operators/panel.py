@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ def rollup_weekly(lines: DataFrame) -> DataFrame:
     ).agg(F.sum("quantity").alias("qty"), F.sum("net_value").alias("net_value"))
 
 
-def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 weeks: tuple[date, date] | None = None) -> DataFrame:
     """Weekly sums of the cleaned, enriched lines, aggregated before any join.
 
     Sale lines are rolled up first (map-side partial aggregation collapses
@@ -32,8 +33,18 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
     then applied to the much smaller weekly rows by multiplying each sum by
     the number of store rows and product rows storing its keys, which equals
     summing every fanned-out line.
+
+    ``weeks`` = (first, last) restricts the rollup to those week starts with
+    a range filter on the raw sale time, which reaches the Parquet scan.
     """
-    lines = tables.transactions.where(not_null_rule()).select(
+    raw = tables.transactions.where(not_null_rule())
+    if weeks is not None:
+        first, last = weeks
+        raw = raw.where(
+            (F.col("transaction_date") >= F.lit(datetime.combine(first, time())))
+            & (F.col("transaction_date") < F.lit(datetime.combine(last + timedelta(days=7), time())))
+        )
+    lines = raw.select(
         F.col("transaction_date").cast("timestamp_ntz").alias("transaction_ts"),
         F.col("internal_store_id").alias("store_id"),
         F.col("internal_product_id").alias("product_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandcast.operators.features import feature_table, with_unit_price
 from demandcast.operators.panel import repair_outlier_week, weekly_sales
-from demandcast.session import apply_defaults
+from demandcast.session import apply_defaults, shared_dir
 from demandcast.sources.tables import SalesTables, read_sales_tables
 from demandcast.spec import DEFAULT_SPEC, ForecastSpec
 
@@ -29,3 +29,14 @@ def priced_panel(tables: SalesTables, spec: ForecastSpec = DEFAULT_SPEC) -> Data
 def modelling_table(tables: SalesTables, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """The 19-column feature table both jobs start from."""
     return feature_table(repaired_panel(tables, spec), spec)
+
+
+def stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a job needs both a scalar from a table and the table's rows:
+    the table is computed once, and the written copy survives lost executors
+    and cuts the lineage of what follows.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
