@@ -78,11 +78,15 @@ def history_features(hist: Column, size: int = 4) -> dict[str, Column]:
     }
 
 
-def step_features(hist: Column, price: Column, week, mode: str, spec: ForecastSpec = DEFAULT_SPEC) -> dict[str, Column]:
-    """The 13 model features of one horizon week, in model order."""
+def step_features(hist: Column, price: Column, week, mode: str, spec: ForecastSpec = DEFAULT_SPEC,
+                  literal: bool = True) -> dict[str, Column]:
+    """The 13 model features of one horizon week, in model order.
+
+    ``week`` is a date, or a date Column when ``literal`` is false.
+    """
     if mode not in SERVING_MODES:
         raise ValueError(f"unknown serving mode {mode!r}; use one of {SERVING_MODES}")
-    w = F.lit(week)
+    w = F.lit(week) if literal else week
     hist_cols = history_features(hist, spec.rolling_size)
     if mode == AS_WRITTEN:
         dom, dow, holiday = F.lit(0), F.lit(0), F.lit(False)
@@ -145,9 +149,12 @@ class FixedFormula:
     the 0.01 keeps results away from rounding ties.
     """
 
+    def quantity(self, feats: dict[str, Column]) -> Column:
+        s = F.lit(0.5) * feats["lag_1"] + F.lit(0.25) * feats["lag_2"] + F.lit(0.25) * feats["roll_mean_4"] + F.lit(0.01)
+        return round_units(F.greatest(s, F.lit(0.0)))
+
     def score(self, df: DataFrame) -> DataFrame:
-        s = F.lit(0.5) * F.col("lag_1") + F.lit(0.25) * F.col("lag_2") + F.lit(0.25) * F.col("roll_mean_4") + F.lit(0.01)
-        return df.withColumn("_quantity", round_units(F.greatest(s, F.lit(0.0))))
+        return df.withColumn("_quantity", self.quantity({c: F.col(c) for c in FEATURES}))
 
 
 class LogScaleModel:
@@ -166,15 +173,61 @@ class LogScaleModel:
         return out.drop(self.prediction_col, "features")
 
 
+def _folded_steps(histories: DataFrame, scorer, mode: str, spec: ForecastSpec) -> DataFrame:
+    """The whole recursion as one ``aggregate`` over the horizon weeks, for expression scorers.
+
+    The accumulator carries the history and the forecasts; each fold step
+    derives the features from the history, scores them and appends the
+    result.  It is a single projection per row, with no write between steps.
+    """
+    weeks = F.array(*[F.lit(w) for w in spec.horizon])
+    init = F.struct(
+        F.col("hist").cast("array<double>").alias("hist"),
+        F.array().cast("array<long>").alias("forecast"),
+    )
+    price = F.col("price")
+
+    def step(acc: Column, week: Column) -> Column:
+        feats = step_features(acc["hist"], price, week, mode, spec, literal=False)
+        q = scorer.quantity(feats)
+        return F.struct(
+            F.concat(acc["hist"], F.array(q.cast("double"))).alias("hist"),
+            F.concat(acc["forecast"], F.array(q)).alias("forecast"),
+        )
+
+    folded = histories.select(*KEYS, F.aggregate(weeks, init, step)["forecast"].alias("forecast"))
+    exploded = folded.select(*KEYS, F.posexplode("forecast").alias("_i", "quantity"))
+    return exploded.select(
+        *KEYS,
+        (F.col("_i") + 1).cast("int").alias("step"),
+        F.date_add(F.lit(spec.horizon_start), (F.col("_i") * 7).cast("int")).alias("week_start"),
+        F.col("quantity").cast("long").alias("quantity"),
+    )
+
+
+def checkpoint_step(state: DataFrame, step: int) -> DataFrame:
+    """Write the recursion state after a step and continue from the written copy."""
+    return state.checkpoint(eager=True)
+
+
 def forecast_steps(histories: DataFrame, scorer, mode: str, spec: ForecastSpec = DEFAULT_SPEC,
                    on_step: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
     """Forecast every horizon week per pair, feeding each forecast back as history.
 
     ``histories`` holds store_id, product_id, hist (quantities, oldest first)
     and price.  Returns one row per pair and step with the keys as given,
-    step (1 = first horizon week), week_start and quantity.  ``on_step`` may
-    cut the lineage of long horizons, for example with a checkpoint.
+    step (1 = first horizon week), week_start and quantity.
+
+    ``on_step`` runs on the state after every step; by default it writes the
+    state to the checkpoint folder.  The state holds one row per selected
+    pair (bounded by the pair limit), and the write keeps each step's plan
+    small: without it the optimizer would inline every earlier step's
+    history expressions into the next one.
     """
+    if on_step is None and hasattr(scorer, "quantity"):
+        return _folded_steps(histories, scorer, mode, spec)
+    if on_step is None:
+        on_step = checkpoint_step
     state = histories.select(*KEYS, F.col("hist").cast("array<double>").alias("hist"), "price",
                              F.array().cast("array<long>").alias("forecast"))
     for i, week in enumerate(spec.horizon):
@@ -186,8 +239,7 @@ def forecast_steps(histories: DataFrame, scorer, mode: str, spec: ForecastSpec =
             "price",
             F.concat("forecast", F.array(F.col("_quantity"))).alias("forecast"),
         )
-        if on_step is not None:
-            state = on_step(state, i)
+        state = on_step(state, i)
     exploded = state.select(*KEYS, F.posexplode("forecast").alias("_i", "quantity"))
     return exploded.select(
         *KEYS,

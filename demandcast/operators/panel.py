@@ -15,9 +15,13 @@ from demandcast.sources.tables import SalesTables
 WEEKLY_COLUMNS = ("week_start", "store_id", "product_id", "qty", "net_value")
 
 
-def rollup_weekly(lines: DataFrame) -> DataFrame:
-    """Sum quantity and net value of cleaned lines per Monday-based week, store and product."""
+def rollup_weekly(lines: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Sum quantity and net value of cleaned lines per Monday-based week, store and product.
+
+    ``by`` adds grouping columns in front, such as a load-batch id.
+    """
     return lines.groupBy(
+        *[F.col(c) for c in by],
         week_start(F.col("transaction_ts")).alias("week_start"),
         F.col("store_id"),
         F.col("product_id"),
@@ -25,7 +29,7 @@ def rollup_weekly(lines: DataFrame) -> DataFrame:
 
 
 def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 weeks: tuple[date, date] | None = None) -> DataFrame:
+                 weeks: tuple[date, date] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Weekly sums of the cleaned, enriched lines, aggregated before any join.
 
     Sale lines are rolled up first (map-side partial aggregation collapses
@@ -36,6 +40,7 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
 
     ``weeks`` = (first, last) restricts the rollup to those week starts with
     a range filter on the raw sale time, which reaches the Parquet scan.
+    ``by`` keeps extra columns of the sale lines as leading grouping keys.
     """
     raw = tables.transactions.where(not_null_rule())
     if weeks is not None:
@@ -45,13 +50,14 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
             & (F.col("transaction_date") < F.lit(datetime.combine(last + timedelta(days=7), time())))
         )
     lines = raw.select(
+        *[F.col(c) for c in by],
         F.col("transaction_date").cast("timestamp_ntz").alias("transaction_ts"),
         F.col("internal_store_id").alias("store_id"),
         F.col("internal_product_id").alias("product_id"),
         F.col("quantity").cast("double").alias("quantity"),
         F.col("net_value").cast("double").alias("net_value"),
     )
-    weekly = rollup_weekly(lines)
+    weekly = rollup_weekly(lines, by)
     stores = bounded_broadcast(key_copies(tables.stores, "pdv", "_store"), broadcast_rows)
     products = bounded_broadcast(key_copies(tables.products, "produto", "_product"), broadcast_rows)
     weekly = weekly.join(stores, F.col("store_id") == F.col("_store"), "left").join(
@@ -59,6 +65,7 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
     )
     factor = F.coalesce(F.col("_store_copies"), F.lit(1)) * F.coalesce(F.col("_product_copies"), F.lit(1))
     return weekly.select(
+        *by,
         "week_start",
         "store_id",
         "product_id",

@@ -83,6 +83,8 @@ class ModelSettings:
     # Trees are grown in chunks of this many rounds while early stopping looks
     # for the best round; the chunk doubles until the patience rule is met.
     first_chunk: int = 200
+    # Parameter-search trials fitted at the same time (each is its own Spark jobs).
+    parallelism: int = 4
 
 
 @dataclass(frozen=True)
