@@ -140,9 +140,9 @@ def fit_early_stopping(train: DataFrame, valid: DataFrame, params: TreeParams, s
     """Grow trees until the best validation round is ``patience`` rounds behind, or the cap.
 
     A seeded MLlib fit with fewer rounds is an exact prefix of a longer one,
-    so the ensemble is grown in chunks that double until the patience rule
-    is met; the validation curve of every round comes from one
-    ``evaluateEachIteration`` pass per chunk.
+    so the ensemble is regrown to a larger size until the patience rule is
+    met; the validation curve of every round comes from one
+    ``evaluateEachIteration`` pass per fit.
     """
     size = min(settings.first_chunk, settings.max_trees)
     while True:
@@ -154,7 +154,8 @@ def fit_early_stopping(train: DataFrame, valid: DataFrame, params: TreeParams, s
         if best + settings.patience <= size or size >= settings.max_trees:
             stop = min(best + settings.patience, size)
             return EarlyStoppedFit(model, list(curve[:stop]), best, params)
-        size = min(settings.max_trees, max(2 * size, best + settings.patience))
+        # Grow to where the rule could next be met, with slack for a later best round.
+        size = min(settings.max_trees, max(best + settings.patience, size + settings.patience // 2))
 
 
 def predict_log(model: GBTRegressionModel, rows: DataFrame, rounds: int | None = None,
@@ -184,6 +185,19 @@ def predict_log(model: GBTRegressionModel, rows: DataFrame, rounds: int | None =
     return out.withColumn(output, total_col).drop(*[f"_tree_{i}" for i in range(rounds)])
 
 
+# Training rows per partition handed to the tree learner.  Each boosting round
+# runs a few jobs over every partition, so tiny partitions only add latency.
+ROWS_PER_PARTITION = 500_000
+
+
+def sized_for_fitting(train: DataFrame) -> DataFrame:
+    """Coalesce the training rows to about ``ROWS_PER_PARTITION`` rows per partition."""
+    rows = train.count()
+    wanted = max(1, math.ceil(rows / ROWS_PER_PARTITION))
+    current = train.rdd.getNumPartitions()
+    return train.coalesce(wanted) if wanted < current else train
+
+
 def split_frames(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training rows without NaN (the fit refuses them) and all validation rows."""
     framed = model_frame(split)
@@ -253,7 +267,7 @@ def fit_final(rows: DataFrame, params: TreeParams, settings: ModelSettings) -> P
     The result is a ``PipelineModel`` holding only the fitted trees; it reads
     the ``features`` vector built by ``model_frame``.
     """
-    framed = model_frame(rows).where(~F.col("has_nan")).select("features", "label")
+    framed = sized_for_fitting(model_frame(rows).where(~F.col("has_nan")).select("features", "label"))
     return PipelineModel([params.estimator(settings.max_trees, settings.seed).fit(framed)])
 
 

@@ -50,7 +50,7 @@ def validation_fit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFA
     path = validation_path(spark, data_dir, spec)
     fit = store.load_fit(spark, path)
     if fit is None:
-        fit = m.fit_early_stopping(stage(spark, train), valid, params, spec.model)
+        fit = m.fit_early_stopping(m.sized_for_fitting(stage(spark, train)), valid, params, spec.model)
         store.save_fit(spark, path, fit)
     return fit, train, valid
 
@@ -105,7 +105,8 @@ def search(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC
         ]
     split = split if split is not None else split_table(spark, data_dir)
     train, valid = m.split_frames(split)
-    results = m.run_trials(stage(spark, train), valid, spec.model, parallelism=spec.model.parallelism)
+    results = m.run_trials(m.sized_for_fitting(stage(spark, train)), stage(spark, valid), spec.model,
+                           parallelism=spec.model.parallelism)
     store.write_facts(
         spark,
         path,

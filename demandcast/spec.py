@@ -84,7 +84,7 @@ class ModelSettings:
     # for the best round; the chunk doubles until the patience rule is met.
     first_chunk: int = 200
     # Parameter-search trials fitted at the same time (each is its own Spark jobs).
-    parallelism: int = 4
+    parallelism: int = 8
 
 
 @dataclass(frozen=True)
