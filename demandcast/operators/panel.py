@@ -58,8 +58,8 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
         F.col("net_value").cast("double").alias("net_value"),
     )
     weekly = rollup_weekly(lines, by)
-    stores = bounded_broadcast(key_copies(tables.stores, "pdv", "_store"), broadcast_rows)
-    products = bounded_broadcast(key_copies(tables.products, "produto", "_product"), broadcast_rows)
+    stores = bounded_broadcast(key_copies(tables.stores, "pdv", "_store"), broadcast_rows, tables.stores)
+    products = bounded_broadcast(key_copies(tables.products, "produto", "_product"), broadcast_rows, tables.products)
     weekly = weekly.join(stores, F.col("store_id") == F.col("_store"), "left").join(
         products, F.col("product_id") == F.col("_product"), "left"
     )

@@ -44,8 +44,8 @@ def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fanout_weight(tables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Sale lines with ``weight`` = the number of enriched rows each line becomes."""
-    stores = bounded_broadcast(enrich.key_copies(tables.stores, "pdv", "_store"), broadcast_rows)
-    products = bounded_broadcast(enrich.key_copies(tables.products, "produto", "_product"), broadcast_rows)
+    stores = bounded_broadcast(enrich.key_copies(tables.stores, "pdv", "_store"), broadcast_rows, tables.stores)
+    products = bounded_broadcast(enrich.key_copies(tables.products, "produto", "_product"), broadcast_rows, tables.products)
     lines = tables.transactions.join(stores, F.col("internal_store_id") == F.col("_store"), "left").join(
         products, F.col("internal_product_id") == F.col("_product"), "left"
     )
@@ -116,7 +116,7 @@ def unmatched_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         ("store", "internal_store_id", tables.stores, "pdv"),
         ("product", "internal_product_id", tables.products, "produto"),
     ):
-        known = bounded_broadcast(dim.select(F.col(dim_key).alias("key")).distinct())
+        known = bounded_broadcast(dim.select(F.col(dim_key).alias("key")).distinct(), bound=dim)
         missing = _line_counts(tables.transactions, column).join(known, "key", "left_anti")
         out.append(missing.select(F.lit(name).alias("dimension"), "key", F.col("lines").cast("long")))
     return out[0].unionByName(out[1])
@@ -148,7 +148,7 @@ def dimension_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
         )
-        joined = _line_counts(tables.transactions, column).join(bounded_broadcast(repeated), "key", "right")
+        joined = _line_counts(tables.transactions, column).join(bounded_broadcast(repeated, bound=dim), "key", "right")
         lines = F.coalesce(F.col("lines"), F.lit(0)).cast("long")
         out.append(
             joined.select(
