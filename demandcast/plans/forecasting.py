@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from demandcast.operators import forecast as fc
 from demandcast.operators import timeline as tl
 from demandcast.operators.selection import top_recent_pairs as select_pairs
-from demandcast.plans.inputs import modelling_table, open_tables, priced_panel, stage
+from demandcast.operators.features import feature_table, with_unit_price
+from demandcast.plans.inputs import modelling_table, open_tables, repaired_panel, stage
 from demandcast.plans.panel import PANEL_CTES
 from demandcast.session import run_dir
 from demandcast.sources.tables import SalesTables
@@ -34,9 +35,18 @@ class ForecastContext:
     tables: SalesTables
     spec: ForecastSpec = DEFAULT_SPEC
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        """The repaired weekly panel, written once; features and prices both read it."""
+        return stage(self.spark, repaired_panel(self.tables, self.spec))
+
     @cached_property
     def features(self) -> DataFrame:
-        return stage(self.spark, modelling_table(self.tables, self.spec))
+        return stage(self.spark, feature_table(self.panel, self.spec))
+
+    @property
+    def priced(self) -> DataFrame:
+        return with_unit_price(self.panel)
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -54,7 +64,7 @@ class ForecastContext:
     def histories(self, mode: str) -> DataFrame:
         if mode == fc.AS_WRITTEN:
             return fc.histories_as_written(self.seeds, self.pairs, self.carried_price)
-        return fc.histories_consistent(priced_panel(self.tables, self.spec), self.pairs, self.spec)
+        return fc.histories_consistent(self.priced, self.pairs, self.spec)
 
     def steps(self, scorer, mode: str) -> DataFrame:
         return fc.forecast_steps(self.histories(mode), scorer, mode, self.spec)
@@ -226,7 +236,7 @@ CARRIED_PRICE_AS_WRITTEN_SQL = FORECAST_CTES + "SELECT CAST(carried_price AS DOU
 def carried_price_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selected pair's latest week before the horizon and its unit price."""
     ctx = context(spark, data_dir)
-    return tl.carried_price_per_series(priced_panel(ctx.tables), ctx.pairs)
+    return tl.carried_price_per_series(ctx.priced, ctx.pairs)
 
 
 CARRIED_PRICE_PER_SERIES_SQL = FORECAST_CTES + "SELECT store_id, product_id, last_week, last_price FROM last_hist"
