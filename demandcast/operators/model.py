@@ -8,6 +8,7 @@ the driver.
 
 from __future__ import annotations
 
+import logging
 import math
 import random
 import sys
@@ -23,13 +24,15 @@ from pyspark.sql import functions as F
 from demandcast.functions.numeric import log_label, to_units, unit_prediction, wmape
 from demandcast.spec import FEATURES, ModelSettings
 
+log = logging.getLogger(__name__)
+
 # Trees route NaN to the right child at every split, exactly like the
 # largest finite double (every split threshold is finite); MLlib refuses NaN
 # in vectors, so NaN features are passed as this value instead.
 NAN_STANDIN = sys.float_info.max
 
 # Above this many rounds, a best-round model is refitted instead of summed tree by tree.
-MAX_SUMMED_ROUNDS = 300
+MAX_SUMMED_ROUNDS = 600
 
 
 def feature_vector(columns=FEATURES) -> Column:
@@ -228,7 +231,9 @@ def run_trials(train: DataFrame, valid: DataFrame, settings: ModelSettings, tria
     def one(i_p):
         i, p = i_p
         fit = fit_early_stopping(train, valid, p, settings)
-        return TrialResult(i + 1, p, fit.best_round, score_trial(fit, train, valid, settings))
+        result = TrialResult(i + 1, p, fit.best_round, score_trial(fit, train, valid, settings))
+        log.info("trial %d: best round %d of %d, wmape %s", result.trial, fit.best_round, fit.rounds, result.wmape)
+        return result
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(one, enumerate(params)))

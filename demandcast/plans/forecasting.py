@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators import forecast as fc
@@ -342,8 +342,6 @@ def write_forecast(forecast: DataFrame, path: str) -> DataFrame:
     Rows are counted while they are written (an observed metric), so the
     count needs no second pass.
     """
-    from pyspark.sql import Observation
-
     seen = Observation("forecast_rows")
     observed = forecast.observe(seen, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").parquet(path)

@@ -50,19 +50,24 @@ def clean_ingest(stream: DataFrame, dims: SalesTables, sink: str, checkpoint: st
     return stream.sparkSession.read.parquet(sink)
 
 
-def weekly_rollup(stream: DataFrame, dims: SalesTables, store: WeeklyDeltaStore, checkpoint: str) -> DataFrame:
+def weekly_rollup(stream: DataFrame, dims: SalesTables, store: WeeklyDeltaStore, checkpoint: str,
+                  compact_every: int = 50) -> DataFrame:
     """Keep weekly store-product sums current from a stream of sale lines.
 
     Each micro-batch is cleaned and rolled up on its own and stored as that
     batch's delta partition; a replayed micro-batch (after a restart)
     rewrites the same partition, so no line is counted twice.  Late lines
-    simply add to their old week in the merge.  Returns the compacted table.
+    simply add to their old week in the merge.  Every ``compact_every``
+    micro-batches the deltas are folded into a new base, so reads stay cheap
+    on a long-running stream.  Returns the compacted table.
     """
 
     def store_batch(batch: DataFrame, batch_no: int) -> None:
         tables = SalesTables(batch, dims.stores, dims.products)
         sums = panel_ops.weekly_sales(tables).withColumn("batch", F.lit(f"{batch_no:012d}"))
         store.write_deltas(sums)
+        if compact_every > 0 and (batch_no + 1) % compact_every == 0:
+            store.compact()
 
     query = (
         stream.writeStream.foreachBatch(store_batch)

@@ -80,8 +80,9 @@ class WeeklyDeltaStore:
     def write_deltas(self, sums: DataFrame) -> None:
         """Store per-batch weekly sums (a ``batch`` column); replaces only the batches present."""
         ordered = sums.select(*WEEKLY_KEYS, "qty", "net_value", F.col("batch").cast("string"))
-        # One task per batch, so each batch partition is written as one file.
-        ordered.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
+        # Rebalance by batch: adaptive execution merges small batches into one
+        # file and splits a very large batch (a backfill day) across tasks.
+        ordered.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
             self.delta_path
         )
 
