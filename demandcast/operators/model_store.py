@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
+import uuid
 from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
@@ -25,27 +27,33 @@ def store_path(spark: SparkSession, kind: str, key: str) -> str:
 
 
 def write_facts(spark: SparkSession, path: str, facts: dict) -> None:
-    """A small JSON record written with Spark, so it lands wherever the models do."""
-    spark.createDataFrame([(json.dumps(facts),)], "facts string").coalesce(1).write.mode("overwrite").json(path)
+    """Append a small JSON record, written with Spark so it lands wherever the models do.
+
+    Records are only ever appended; a reader takes the earliest one.
+    """
+    record = spark.createDataFrame([(time.time_ns(), json.dumps(facts))], "seq long, facts string")
+    record.coalesce(1).write.mode("append").json(path)
 
 
 def read_facts(spark: SparkSession, path: str) -> dict | None:
     try:
-        row = spark.read.schema("facts string").json(path).first()
+        row = spark.read.schema("seq long, facts string").json(path).orderBy("seq").first()
     except AnalysisException:
         return None
     return json.loads(row["facts"]) if row is not None else None
 
 
 def save_fit(spark: SparkSession, path: str, fit: EarlyStoppedFit) -> None:
-    """Save the model first and its facts last, so facts only exist for a complete save."""
-    fit.model.write().overwrite().save(f"{path}/model")
-    write_facts(spark, f"{path}/facts", {"curve": fit.curve, "best_round": fit.best_round, "params": asdict(fit.params)})
+    """Save the model in a new folder, then record it; facts exist only for a complete save."""
+    folder = f"{path}/model-{uuid.uuid4().hex}"
+    fit.model.write().save(folder)
+    write_facts(spark, f"{path}/facts", {"model": folder, "curve": fit.curve, "best_round": fit.best_round,
+                                         "params": asdict(fit.params)})
 
 
 def load_fit(spark: SparkSession, path: str) -> EarlyStoppedFit | None:
     facts = read_facts(spark, f"{path}/facts")
     if facts is None:
         return None
-    model = GBTRegressionModel.load(f"{path}/model")
+    model = GBTRegressionModel.load(facts["model"])
     return EarlyStoppedFit(model, facts["curve"], facts["best_round"], TreeParams(**facts["params"]))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from dataclasses import asdict
 
 from pyspark.ml import PipelineModel
@@ -125,26 +126,31 @@ def final_model_path(spark: SparkSession, data_dir: str, spec: ForecastSpec = DE
 
 
 def refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC, path: str | None = None) -> str:
-    """Fit all modelling rows with the best trial's parameters and ``max_trees`` trees; save it."""
+    """Fit all modelling rows with the best trial's parameters and ``max_trees`` trees; save it.
+
+    Returns the saved model's folder (an earlier complete save is reused).
+    """
     path = path or final_model_path(spark, data_dir, spec)
-    if store.read_facts(spark, f"{path}/facts") is not None:
-        return path
+    facts = store.read_facts(spark, f"{path}/facts")
+    if facts is not None:
+        return facts["model"]
     split = split_table(spark, data_dir)
     best = m.best_trial(search(spark, data_dir, spec, split))
     model = m.fit_final(split, best.params, spec.model)
-    model.write().overwrite().save(f"{path}/model")
-    store.write_facts(spark, f"{path}/facts", {"trial": best.trial, "wmape": best.wmape, "trees": spec.model.max_trees})
-    return path
+    folder = f"{path}/model-{uuid.uuid4().hex}"
+    model.write().save(folder)
+    store.write_facts(spark, f"{path}/facts",
+                      {"model": folder, "trial": best.trial, "wmape": best.wmape, "trees": spec.model.max_trees})
+    return folder
 
 
 def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on every modelling row with the best parameters and save the model; reports what was saved."""
-    path = refit(spark, data_dir)
-    facts = store.read_facts(spark, f"{path}/facts")
-    model = PipelineModel.load(f"{path}/model")
-    gbt = model.stages[-1]
+    folder = refit(spark, data_dir)
+    facts = store.read_facts(spark, f"{final_model_path(spark, data_dir)}/facts")
+    gbt = PipelineModel.load(folder).stages[-1]
     return spark.createDataFrame(
-        [(f"{path}/model", int(facts["trial"]), facts["wmape"], int(gbt.getNumTrees))],
+        [(folder, int(facts["trial"]), facts["wmape"], int(gbt.getNumTrees))],
         "model_path string, best_trial int, search_wmape double, trees int",
     )
 
@@ -168,15 +174,15 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every modelling row with the saved validation model."""
     split = split_table(spark, data_dir)
     validation_fit(spark, data_dir, split=split)
-    model = GBTRegressionModel.load(f"{validation_path(spark, data_dir)}/model")
-    return score_rows(model, split)
+    facts = store.read_facts(spark, f"{validation_path(spark, data_dir)}/facts")
+    return score_rows(GBTRegressionModel.load(facts["model"]), split)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a fitted model, load it back, and compare both copies' validation outputs."""
     fit, _, valid = validation_fit(spark, data_dir)
     target = run_dir(spark, "model_roundtrip")
-    fit.model.write().overwrite().save(target)
+    fit.model.write().save(target)
     loaded = GBTRegressionModel.load(target)
     before = fit.model.setPredictionCol("before").transform(valid)
     both = loaded.setPredictionCol("after").transform(before)

@@ -1,90 +1,146 @@
 """A stored weekly table that load batches update, safe to rerun after a stop.
 
-Each load batch writes its weekly sums as its own partition of a delta
-table (``batch=<id>``).  Rewriting a batch replaces exactly that partition,
-so applying a batch twice changes nothing, and the partition's presence is
-the record that the batch was applied.  The stored table is the last
-compacted base plus every later delta, summed per (week_start, store_id,
-product_id): a sum added to the existing row, or a new row.  Compaction
-writes that merge as a new base version; versions are committed by a log
-entry written after the data, so a stopped compaction is simply redone.
+Nothing here deletes or overwrites data.  Every write goes to a new folder
+named by a fresh attempt id, and becomes visible only when a record of it is
+appended to a commit log afterwards:
+
+- Each load batch's weekly sums are appended to a delta table partitioned
+  by attempt and batch; the log records which batches an attempt holds.  A batch counts once, from the
+  first attempt that committed it, so a batch replayed after a stop (whether
+  or not its earlier attempt committed) is never counted twice, and an
+  attempt that stopped before its log record is ignored.
+- The stored table is the last compacted base plus every later committed
+  delta, summed per (week_start, store_id, product_id): a batch's sum is
+  added to the existing row, or becomes a new row.  Compaction writes that
+  merge as a new base snapshot, committed the same way.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WEEKLY_KEYS = ("week_start", "store_id", "product_id")
 WEEKLY_SCHEMA = "week_start date, store_id string, product_id string, qty double, net_value double"
+LOG_SCHEMA = "seq long, folder string, through string, batches array<string>"
 
 
-class VersionedTable:
-    """Parquet snapshots ``v=<n>`` under a root, committed by a JSON log."""
+def _attempt() -> str:
+    return uuid.uuid4().hex
 
-    def __init__(self, spark: SparkSession, root: str):
+
+class CommitLog:
+    """An append-only JSON log; each record names a folder that is complete."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.path = path
 
-    def _log(self) -> DataFrame | None:
+    def records(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version long, through string").json(f"{self.root}/_log")
+            return self.spark.read.schema(LOG_SCHEMA).json(self.path)
         except AnalysisException:
             return None
 
-    def latest(self) -> tuple[int, str | None] | None:
-        log = self._log()
-        if log is None:
+    def append(self, folder: str, through: str | None = None, batches: list[str] | None = None) -> None:
+        entry = self.spark.createDataFrame([(time.time_ns(), folder, through, batches or [])], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(self.path)
+
+
+class VersionedTable:
+    """Parquet snapshots, each in its own folder, the newest committed one being current."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = CommitLog(spark, f"{self.root}/_log")
+
+    def latest(self) -> tuple[str, str | None] | None:
+        records = self.log.records()
+        if records is None:
             return None
-        row = log.orderBy(F.col("version").desc()).first()
-        return None if row is None else (int(row["version"]), row["through"])
+        row = records.orderBy(F.col("seq").desc()).first()
+        return None if row is None else (row["folder"], row["through"])
 
     def read(self, schema: str) -> DataFrame | None:
         last = self.latest()
         if last is None:
             return None
-        return self.spark.read.schema(schema).parquet(f"{self.root}/v={last[0]}")
+        return self.spark.read.schema(schema).parquet(last[0])
 
-    def commit(self, df: DataFrame, through: str | None) -> int:
-        last = self.latest()
-        version = 0 if last is None else last[0] + 1
-        df.write.mode("overwrite").parquet(f"{self.root}/v={version}")
-        entry = self.spark.createDataFrame([(version, through)], "version long, through string")
-        entry.coalesce(1).write.mode("append").json(f"{self.root}/_log")
-        return version
+    def commit(self, df: DataFrame, through: str | None) -> str:
+        folder = f"{self.root}/snapshot-{_attempt()}"
+        df.write.parquet(folder)
+        self.log.append(folder, through)
+        return folder
 
 
 class WeeklyDeltaStore:
-    """Weekly sums kept as a compacted base plus one delta partition per applied batch."""
+    """Weekly sums kept as a compacted base plus committed per-batch deltas."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.base = VersionedTable(spark, f"{self.root}/base")
         self.delta_path = f"{self.root}/deltas"
+        self.delta_log = CommitLog(spark, f"{self.root}/_deltas_log")
 
-    def deltas(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(WEEKLY_SCHEMA + ", batch string").parquet(self.delta_path)
-        except AnalysisException:
+    def _owners(self) -> DataFrame | None:
+        """(batch, folder = attempt id) of the first committed attempt of every batch."""
+        records = self.delta_log.records()
+        if records is None:
             return None
+        per_batch = records.select("seq", "folder", F.explode("batches").alias("batch"))
+        first = Window.partitionBy("batch").orderBy("seq")
+        return per_batch.withColumn("_n", F.row_number().over(first)).where("_n = 1").select("batch", "folder")
 
     def applied(self) -> DataFrame:
-        """Ids of the batches whose sums are stored."""
-        deltas = self.deltas()
-        if deltas is None:
+        """Ids of the batches whose sums are committed."""
+        owners = self._owners()
+        if owners is None:
             return self.spark.createDataFrame([], "batch string")
-        return deltas.select("batch").distinct()
+        return owners.select("batch")
+
+    def deltas(self) -> DataFrame | None:
+        """Committed per-batch sums, each batch from its first committed attempt."""
+        owners = self._owners()
+        if owners is None:
+            return None
+        try:
+            data = self.spark.read.schema(WEEKLY_SCHEMA + ", attempt string, batch string").parquet(self.delta_path)
+        except AnalysisException:
+            return None
+        # One row per applied batch (an arrival day or a micro-batch): small enough to broadcast.
+        chosen = owners.select(F.col("batch").alias("_batch"), F.col("folder").alias("_attempt"))
+        keep = (F.col("batch") == F.col("_batch")) & (F.col("attempt") == F.col("_attempt"))
+        return data.join(F.broadcast(chosen), keep, "left_semi")
 
     def write_deltas(self, sums: DataFrame) -> None:
-        """Store per-batch weekly sums (a ``batch`` column); replaces only the batches present."""
-        ordered = sums.select(*WEEKLY_KEYS, "qty", "net_value", F.col("batch").cast("string"))
+        """Store per-batch weekly sums (with a ``batch`` column) as one new committed attempt.
+
+        Rows are appended under a fresh attempt id, then the attempt is
+        recorded in the log.  Batches already committed are left out, so
+        replaying a batch changes nothing.
+        """
+        fresh = sums
+        if self.delta_log.records() is not None:
+            fresh = sums.join(F.broadcast(self.applied()), "batch", "left_anti")
+        attempt = _attempt()
+        rows = fresh.select(*WEEKLY_KEYS, "qty", "net_value", F.lit(attempt).alias("attempt"), F.col("batch").cast("string"))
         # Rebalance by batch: adaptive execution merges small batches into one
         # file and splits a very large batch (a backfill day) across tasks.
-        ordered.hint("rebalance", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            self.delta_path
-        )
+        rows.hint("rebalance", "batch").write.mode("append").partitionBy("attempt", "batch").parquet(self.delta_path)
+        try:
+            mine = self.spark.read.schema(WEEKLY_SCHEMA + ", attempt string, batch string").parquet(self.delta_path)
+            written = [r["batch"] for r in mine.where(F.col("attempt") == attempt).select("batch").distinct().collect()]
+        except AnalysisException:
+            written = []
+        if written:
+            self.delta_log.append(attempt, batches=written)
 
     def merged(self) -> DataFrame:
         """The stored table: base plus all later deltas, summed per week, store and product."""
@@ -98,7 +154,7 @@ class WeeklyDeltaStore:
         if deltas is not None:
             if through is not None:
                 deltas = deltas.where(F.col("batch") > F.lit(through))
-            parts.append(deltas.drop("batch"))
+            parts.append(deltas.select(*WEEKLY_KEYS, "qty", "net_value"))
         if not parts:
             return self.spark.createDataFrame([], WEEKLY_SCHEMA)
         stacked = parts[0]

@@ -80,7 +80,7 @@ def test_prefix_prediction_equals_prefix_fit(frames):
 def test_save_and_load_predict_the_same(frames, tmp_path):
     _, train, valid = frames
     model = m.middle_params(SMALL).estimator(6, SMALL.seed).fit(train)
-    model.write().overwrite().save(str(tmp_path / "m"))
+    model.write().save(str(tmp_path / "m"))
     loaded = GBTRegressionModel.load(str(tmp_path / "m"))
     a = [r[0] for r in model.transform(valid).select("prediction").collect()]
     b = [r[0] for r in loaded.transform(valid).select("prediction").collect()]
@@ -100,7 +100,7 @@ def test_trials_pick_lowest_score(frames):
 def test_forecast_job_with_saved_model(spark, planted_dir, frames, tmp_path):
     split, _, _ = frames
     model = m.fit_final(split, m.middle_params(SMALL), SMALL)
-    model.write().overwrite().save(str(tmp_path / "final" / "model"))
+    model.write().save(str(tmp_path / "final"))
     out = jobs.run_forecast(spark, planted_dir, str(tmp_path / "final"), str(tmp_path / "out"))
     rows = out.collect()
     assert len(rows) == 5 * 60
