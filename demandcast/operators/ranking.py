@@ -7,7 +7,7 @@ then move the bounded slice of rows near the threshold to one place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ def _accuracy(n: int, slice_rows: int) -> int:
     return max(MIN_ACCURACY, min(MAX_ACCURACY, wanted))
 
 
-def top_k(df: DataFrame, value: str, tie_keys: Sequence[str], k: int, rank_col: str = "rank") -> DataFrame:
+def top_k(df: DataFrame, value: str, tie_keys: Sequence[str], k: int, rank_col: str = "rank",
+          materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The ``k`` rows with the largest ``value``, ties broken by ``tie_keys`` ascending.
 
     Adds ``rank_col`` = 1, 2, 3 ... in that order.  When the input holds more
@@ -31,9 +32,13 @@ def top_k(df: DataFrame, value: str, tie_keys: Sequence[str], k: int, rank_col:
     found first (exactly verified by a count), so the final ordered take only
     sees rows >= t, about 1.25 k of them, instead of k rows from every task.
     The result is exact: every row of the true top-k has value >= t.
+    ``materialize`` (for example a checkpoint) is applied to the input before
+    the threshold search, which reads it several times.
     """
     order: list[Column] = [F.col(value).desc()] + [F.col(c).asc() for c in tie_keys]
     n = df.count()
+    if n > k and materialize is not None:
+        df = materialize(df)
     candidates = df
     if n > k:
         share = min(1.0, 1.25 * k / n)

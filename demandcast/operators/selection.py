@@ -42,10 +42,12 @@ def recent_pair_totals(features: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -
     return recent.groupBy(*KEYS).agg(F.sum("qty").alias("recent_qty"))
 
 
-def top_recent_pairs(features: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+def top_recent_pairs(features: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, materialize=None) -> DataFrame:
     """The ``pair_limit`` best-selling series of the recent months, ranked 1, 2, 3 ...
 
     Ties are broken by store_id, then product_id, ascending as text.
+    ``materialize`` writes the per-series totals once when more series than
+    the limit exist, since the exact threshold search reads them repeatedly.
     """
     totals = recent_pair_totals(features, spec)
-    return top_k(totals, "recent_qty", KEYS, spec.pair_limit).select(*KEYS, "recent_qty", "rank")
+    return top_k(totals, "recent_qty", KEYS, spec.pair_limit, materialize=materialize).select(*KEYS, "recent_qty", "rank")

@@ -51,7 +51,7 @@ class ForecastContext:
     @cached_property
     def pairs(self) -> DataFrame:
         """Selected pairs; at most ``pair_limit`` rows, written once."""
-        return stage(self.spark, select_pairs(self.features, self.spec))
+        return stage(self.spark, select_pairs(self.features, self.spec, lambda df: stage(self.spark, df)))
 
     @cached_property
     def seeds(self) -> DataFrame:

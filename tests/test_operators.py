@@ -136,3 +136,16 @@ def test_series_estimate_within_two_percent(spark, small_dir):
     exact = panel.clean_transactions(spark, small_dir).select("store_id", "product_id").distinct().count()
     assert abs(est.series_estimate - exact) <= 0.02 * exact
     assert est.rows == panel.clean_transactions(spark, small_dir).count()
+
+
+def test_pair_limit_binds_with_ties(spark, small_dir):
+    from dataclasses import replace
+
+    from demandcast.operators.selection import top_recent_pairs
+    from demandcast.plans.forecasting import TOP_RECENT_PAIRS_SQL
+    from demandcast.plans.inputs import modelling_table, open_tables
+    from tests.oracle import assert_same_rows
+
+    spec = replace(DEFAULT_SPEC, pair_limit=25)
+    got = top_recent_pairs(modelling_table(open_tables(spark, small_dir)), spec)
+    assert assert_same_rows(got, small_dir, f"SELECT * FROM ({TOP_RECENT_PAIRS_SQL}) WHERE rank <= 25") == 25
