@@ -7,7 +7,7 @@ lag.  Steps are plain projections of the same rows: no shuffle, no join and
 no window is added per step, and the plan grows linearly with the horizon.
 
 Two serving modes exist.  ``as_written`` builds forecast-time features the
-way the original forecast script does: history from the seed rows (recent
+way the established forecast rules do: history from the seed rows (recent
 feature rows), one carried price for every series, day_of_month and
 day_of_week left at 0 and no holiday flag.  ``consistent`` builds them the
 way training does: history from each series' last weekly rows, its own last

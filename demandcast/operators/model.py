@@ -60,7 +60,7 @@ def model_frame(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TreeParams:
-    """One point of the search space, in the reference parameter names."""
+    """One point of the search space (learning rate, leaves, row and column sampling, leaf penalties)."""
 
     learning_rate: float
     num_leaves: int

@@ -224,7 +224,7 @@ FORECAST_TIMELINE_SQL = FORECAST_CTES + _TIMELINE_CTE + "SELECT * FROM timeline"
 
 
 def carried_price_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one price the original forecast carries into every future week."""
+    """The one price the established forecast rules carry into every future week."""
     seeds = tl.seed_history(modelling_table(open_tables(spark, data_dir)))
     agg = seeds.agg(F.max_by("price_lag_1", F.struct("week_start", *KEYS)).alias("p"), F.count(F.lit(1)).alias("n"))
     return agg.select(F.when(F.col("n") == 0, F.lit(0.0)).otherwise(F.col("p")).cast("double").alias("carried_price"))
@@ -243,7 +243,7 @@ CARRIED_PRICE_PER_SERIES_SQL = FORECAST_CTES + "SELECT store_id, product_id, las
 
 
 def serving_features_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First forecast week's features per selected pair, as the original forecast builds them."""
+    """First forecast week's features per selected pair, under the established forecast rules."""
     ctx = context(spark, data_dir)
     return fc.serving_features(ctx.histories(fc.AS_WRITTEN), fc.AS_WRITTEN)
 
