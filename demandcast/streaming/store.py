@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -134,14 +135,23 @@ class WeeklyDeltaStore:
         # Rebalance by batch: adaptive execution merges small batches into one
         # file and splits a very large batch (a backfill day) across tasks.
         rows.hint("rebalance", "batch").write.mode("append").partitionBy("attempt", "batch").parquet(self.delta_path)
-        try:
-            mine = self.spark.read.schema(WEEKLY_SCHEMA + ", attempt string, batch string").parquet(self.delta_path)
-            written = [r["batch"] for r in mine.where(F.col("attempt") == attempt).select("batch").distinct().collect()]
-        except AnalysisException:
-            written = []
+        written = self._batches_in(f"{self.delta_path}/attempt={attempt}")
         if written:
             self.delta_log.append(attempt, batches=written)
 
+    def _batches_in(self, folder: str) -> list[str]:
+        """Batch ids written under one attempt folder, read from the file listing alone."""
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:
+            return []
+        found = set()
+        for path in files:
+            for part in path.split("/"):
+                if part.startswith("batch="):
+                    found.add(unquote(part[len("batch="):]))
+        return sorted(found)
+
     def merged(self) -> DataFrame:
         """The stored table: base plus all later deltas, summed per week, store and product."""
         base = self.base.read(WEEKLY_SCHEMA)
