@@ -12,6 +12,7 @@ import logging
 import math
 import random
 import sys
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
@@ -224,15 +225,27 @@ def score_trial(fit: EarlyStoppedFit, train: DataFrame, valid: DataFrame, settin
 
 
 def run_trials(train: DataFrame, valid: DataFrame, settings: ModelSettings, trials: int | None = None,
-               parallelism: int = 4) -> list[TrialResult]:
-    """Fit and score every drawn parameter set; trials run concurrently as separate Spark jobs."""
+               parallelism: int = 4, done: dict[int, TrialResult] | None = None,
+               on_result: Callable[[TrialResult], None] | None = None) -> list[TrialResult]:
+    """Fit and score every drawn parameter set; trials run concurrently as separate Spark jobs.
+
+    Draws are seeded, so trial i has the same parameters on every run:
+    ``done`` holds results of an earlier, interrupted run, which are not
+    fitted again, and ``on_result`` is called as each new trial finishes (for
+    example to record it).
+    """
     params = draw_params(settings, trials or settings.trials)
+    done = done or {}
 
     def one(i_p):
         i, p = i_p
+        if i + 1 in done:
+            return done[i + 1]
         fit = fit_early_stopping(train, valid, p, settings)
         result = TrialResult(i + 1, p, fit.best_round, score_trial(fit, train, valid, settings))
         log.info("trial %d: best round %d of %d, wmape %s", result.trial, fit.best_round, fit.rounds, result.wmape)
+        if on_result is not None:
+            on_result(result)
         return result
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

@@ -43,6 +43,15 @@ def read_facts(spark: SparkSession, path: str) -> dict | None:
     return json.loads(row["facts"]) if row is not None else None
 
 
+def read_all_facts(spark: SparkSession, path: str) -> list[dict]:
+    """Every record appended at ``path``, oldest first (empty when none)."""
+    try:
+        rows = spark.read.schema("seq long, facts string").json(path).orderBy("seq").collect()
+    except AnalysisException:
+        return []
+    return [json.loads(r["facts"]) for r in rows]
+
+
 def save_fit(spark: SparkSession, path: str, fit: EarlyStoppedFit) -> None:
     """Save the model in a new folder, then record it; facts exist only for a complete save."""
     folder = f"{path}/model-{uuid.uuid4().hex}"

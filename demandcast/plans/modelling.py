@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 import uuid
 from dataclasses import asdict
 
@@ -95,24 +96,37 @@ _TRIAL_SCHEMA = T.StructType(
 )
 
 
+def _trial_record(r: m.TrialResult) -> dict:
+    return {"trial": r.trial, "params": asdict(r.params), "best_round": r.best_round, "wmape": r.wmape}
+
+
+def _trial_from(record: dict) -> m.TrialResult:
+    return m.TrialResult(record["trial"], m.TreeParams(**record["params"]), record["best_round"], record["wmape"])
+
+
 def search(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC,
            split: DataFrame | None = None) -> list[m.TrialResult]:
-    """Run (or reload) the parameter search for this data folder and settings."""
+    """Run (or resume, or reload) the parameter search for this data folder and settings.
+
+    Each finished trial is appended to the search's trial log at once, so a
+    search stopped part-way resumes with the remaining trials only.
+    """
     path = store.store_path(spark, "search", store.model_key(_data_key(data_dir), spec))
     facts = store.read_facts(spark, path)
     if facts is not None:
-        return [
-            m.TrialResult(r["trial"], m.TreeParams(**r["params"]), r["best_round"], r["wmape"]) for r in facts["trials"]
-        ]
+        return [_trial_from(r) for r in facts["trials"]]
+    done = {r["trial"]: _trial_from(r) for r in store.read_all_facts(spark, f"{path}-trials")}
     split = split if split is not None else split_table(spark, data_dir)
     train, valid = m.split_frames(split)
+    lock = threading.Lock()
+
+    def record(result: m.TrialResult) -> None:
+        with lock:
+            store.write_facts(spark, f"{path}-trials", _trial_record(result))
+
     results = m.run_trials(m.sized_for_fitting(stage(spark, train)), stage(spark, valid), spec.model,
-                           parallelism=spec.model.parallelism)
-    store.write_facts(
-        spark,
-        path,
-        {"trials": [{"trial": r.trial, "params": asdict(r.params), "best_round": r.best_round, "wmape": r.wmape} for r in results]},
-    )
+                           parallelism=spec.model.parallelism, done=done, on_result=record)
+    store.write_facts(spark, path, {"trials": [_trial_record(r) for r in results]})
     return results
 
 

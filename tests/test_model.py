@@ -111,3 +111,12 @@ def test_forecast_job_with_saved_model(spark, planted_dir, frames, tmp_path):
 def test_forecast_job_fails_clearly_without_model(spark, planted_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         jobs.run_forecast(spark, planted_dir, str(tmp_path / "missing"), str(tmp_path / "out"))
+
+
+def test_trials_resume_without_refitting(frames):
+    _, train, valid = frames
+    first = m.run_trials(train, valid, SMALL, trials=2, parallelism=1)
+    seen = []
+    again = m.run_trials(train, valid, SMALL, trials=2, parallelism=1, done={1: first[0], 2: first[1]},
+                         on_result=seen.append)
+    assert seen == [] and [r.wmape for r in again] == [r.wmape for r in first]
