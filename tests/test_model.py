@@ -120,3 +120,14 @@ def test_trials_resume_without_refitting(frames):
     again = m.run_trials(train, valid, SMALL, trials=2, parallelism=1, done={1: first[0], 2: first[1]},
                          on_result=seen.append)
     assert seen == [] and [r.wmape for r in again] == [r.wmape for r in first]
+
+
+def test_backtest_rows_cover_every_series_and_week(spark, planted_dir):
+    from demandcast.plans.jobs import backtest_rows
+    from demandcast.spec import ForecastSpec
+
+    spec = ForecastSpec(model=SMALL)
+    rows = backtest_rows(spark, planted_dir, spec).collect()
+    assert len(rows) == 2 * 5 * 60
+    assert {r.mode for r in rows} == {"as_written", "consistent"}
+    assert all(r.forecast >= 0 and r.actual >= 0 for r in rows)
