@@ -4,8 +4,8 @@ Nothing here deletes or overwrites data.  Every write goes to a new folder
 named by a fresh attempt id, and becomes visible only when a record of it is
 appended to a commit log afterwards:
 
-- Each load batch's weekly sums are appended to a delta table partitioned
-  by attempt and batch; the log records which batches an attempt holds.  A batch counts once, from the
+- Each load batch's weekly sums are appended to a delta table, one folder
+  per attempt; the log records which batches an attempt holds.  A batch counts once, from the
   first attempt that committed it, so a batch replayed after a stop (whether
   or not its earlier attempt committed) is never counted twice, and an
   attempt that stopped before its log record is ignored.
@@ -19,10 +19,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 WEEKLY_KEYS = ("week_start", "store_id", "product_id")
@@ -112,7 +111,7 @@ class WeeklyDeltaStore:
         if owners is None:
             return None
         try:
-            data = self.spark.read.schema(WEEKLY_SCHEMA + ", attempt string, batch string").parquet(self.delta_path)
+            data = self.spark.read.schema(WEEKLY_SCHEMA + ", batch string, attempt string").parquet(self.delta_path)
         except AnalysisException:
             return None
         # One row per applied batch (an arrival day or a micro-batch): small enough to broadcast.
@@ -123,35 +122,25 @@ class WeeklyDeltaStore:
     def write_deltas(self, sums: DataFrame) -> None:
         """Store per-batch weekly sums (with a ``batch`` column) as one new committed attempt.
 
-        Rows are appended under a fresh attempt id, then the attempt is
-        recorded in the log.  Batches already committed are left out, so
-        replaying a batch changes nothing.
+        The attempt is one folder; rows are sorted by batch inside each file,
+        so Parquet statistics let readers skip other batches.  The batch ids
+        written are gathered while writing (an observed metric), then the
+        attempt is recorded in the log.  Batches already committed are left
+        out, so replaying a batch changes nothing.
         """
         fresh = sums
         if self.delta_log.records() is not None:
             fresh = sums.join(F.broadcast(self.applied()), "batch", "left_anti")
         attempt = _attempt()
-        rows = fresh.select(*WEEKLY_KEYS, "qty", "net_value", F.lit(attempt).alias("attempt"), F.col("batch").cast("string"))
-        # Rebalance by batch: adaptive execution merges small batches into one
-        # file and splits a very large batch (a backfill day) across tasks.
-        rows.hint("rebalance", "batch").write.mode("append").partitionBy("attempt", "batch").parquet(self.delta_path)
-        written = self._batches_in(f"{self.delta_path}/attempt={attempt}")
+        rows = fresh.select(*WEEKLY_KEYS, "qty", "net_value", F.col("batch").cast("string"))
+        seen = Observation(f"batches_{attempt}")
+        # Rebalance lets adaptive execution merge small outputs and split large ones.
+        rows = rows.observe(seen, F.collect_set("batch").alias("batches"))
+        rows.hint("rebalance").sortWithinPartitions("batch").write.parquet(f"{self.delta_path}/attempt={attempt}")
+        written = sorted(seen.get.get("batches") or [])
         if written:
             self.delta_log.append(attempt, batches=written)
 
-    def _batches_in(self, folder: str) -> list[str]:
-        """Batch ids written under one attempt folder, read from the file listing alone."""
-        try:
-            files = self.spark.read.parquet(folder).inputFiles()
-        except AnalysisException:
-            return []
-        found = set()
-        for path in files:
-            for part in path.split("/"):
-                if part.startswith("batch="):
-                    found.add(unquote(part[len("batch="):]))
-        return sorted(found)
-
     def merged(self) -> DataFrame:
         """The stored table: base plus all later deltas, summed per week, store and product."""
         base = self.base.read(WEEKLY_SCHEMA)
