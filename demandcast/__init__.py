@@ -1,0 +1 @@
+"""Weekly retail demand forecasting on Apache Spark: panel, features, model, recursive forecast."""
