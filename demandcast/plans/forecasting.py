@@ -8,6 +8,7 @@ results are exact and can be stated in SQL; the model-driven forecast job in
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -342,7 +343,7 @@ def write_forecast(forecast: DataFrame, path: str) -> DataFrame:
     Rows are counted while they are written (an observed metric), so the
     count needs no second pass.
     """
-    seen = Observation("forecast_rows")
+    seen = Observation(f"forecast_rows_{uuid.uuid4().hex}")
     observed = forecast.observe(seen, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("overwrite").parquet(path)
     log.info("wrote %s forecast rows to %s", seen.get.get("rows"), path)
