@@ -55,18 +55,32 @@ def clean_lines(enriched: DataFrame) -> DataFrame:
 def clean_transactions(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Cleaned sale lines, one per enriched row, without reading dimension attributes.
 
-    Only the dimension keys are joined: that reproduces the enrichment's
-    fan-out (a key stored twice doubles its lines) while the attribute
-    columns are never read.
+    A line becomes as many enriched rows as there are store rows times
+    product rows storing its keys.  Only keys stored more than once change
+    that count, so the lines are joined to those repeated keys alone (a
+    small table that broadcasts however large the dimensions grow) and
+    replicated with an explode.
     """
     lines = tables.transactions.where(not_null_rule())
-    store_keys = tables.stores.select(F.col("pdv").alias("_pdv"))
-    product_keys = tables.products.select(F.col("produto").alias("_produto"))
-    lines = lines.join(bounded_broadcast(store_keys, broadcast_rows), F.col("internal_store_id") == F.col("_pdv"), "left")
-    lines = lines.join(
-        bounded_broadcast(product_keys, broadcast_rows), F.col("internal_product_id") == F.col("_produto"), "left"
+    stores = bounded_broadcast(repeated_keys(tables.stores, "pdv", "_store"), broadcast_rows)
+    products = bounded_broadcast(repeated_keys(tables.products, "produto", "_product"), broadcast_rows)
+    lines = lines.join(stores, F.col("internal_store_id") == F.col("_store"), "left").join(
+        products, F.col("internal_product_id") == F.col("_product"), "left"
     )
-    return clean_lines(lines)
+    copies = fanout_factor().cast("long")
+    one = F.lit(1).cast("long")
+    replicated = lines.withColumn("_copy", F.explode(F.when(copies > 1, F.sequence(one, copies)).otherwise(F.array(one))))
+    return clean_lines(replicated)
+
+
+def fanout_factor():
+    """Enriched rows per sale line, from the joined repeated-key copy counts (1 when absent)."""
+    return F.coalesce(F.col("_store_copies"), F.lit(1)) * F.coalesce(F.col("_product_copies"), F.lit(1))
+
+
+def repeated_keys(dim: DataFrame, key: str, alias: str) -> DataFrame:
+    """Dimension keys stored more than once, with their number of rows."""
+    return key_copies(dim, key, alias).where(F.col(alias + "_copies") > 1)
 
 
 def key_copies(dim: DataFrame, key: str, alias: str) -> DataFrame:

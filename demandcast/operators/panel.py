@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.calendar import week_start
-from demandcast.operators.enrich import key_copies, not_null_rule
+from demandcast.operators.enrich import fanout_factor, not_null_rule, repeated_keys
 from demandcast.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from demandcast.sources.tables import SalesTables
 
@@ -36,7 +36,8 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
     hot stores and products before the shuffle); the dimension fan-out is
     then applied to the much smaller weekly rows by multiplying each sum by
     the number of store rows and product rows storing its keys, which equals
-    summing every fanned-out line.
+    summing every fanned-out line.  Only keys stored more than once are
+    joined, a small table that broadcasts whatever the dimension sizes.
 
     ``weeks`` = (first, last) restricts the rollup to those week starts with
     a range filter on the raw sale time, which reaches the Parquet scan.
@@ -58,12 +59,12 @@ def weekly_sales(tables: SalesTables, broadcast_rows: int = DEFAULT_BROADCAST_RO
         F.col("net_value").cast("double").alias("net_value"),
     )
     weekly = rollup_weekly(lines, by)
-    stores = bounded_broadcast(key_copies(tables.stores, "pdv", "_store"), broadcast_rows, tables.stores)
-    products = bounded_broadcast(key_copies(tables.products, "produto", "_product"), broadcast_rows, tables.products)
+    stores = bounded_broadcast(repeated_keys(tables.stores, "pdv", "_store"), broadcast_rows)
+    products = bounded_broadcast(repeated_keys(tables.products, "produto", "_product"), broadcast_rows)
     weekly = weekly.join(stores, F.col("store_id") == F.col("_store"), "left").join(
         products, F.col("product_id") == F.col("_product"), "left"
     )
-    factor = F.coalesce(F.col("_store_copies"), F.lit(1)) * F.coalesce(F.col("_product_copies"), F.lit(1))
+    factor = fanout_factor()
     return weekly.select(
         *by,
         "week_start",

@@ -44,13 +44,12 @@ def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fanout_weight(tables, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Sale lines with ``weight`` = the number of enriched rows each line becomes."""
-    stores = bounded_broadcast(enrich.key_copies(tables.stores, "pdv", "_store"), broadcast_rows, tables.stores)
-    products = bounded_broadcast(enrich.key_copies(tables.products, "produto", "_product"), broadcast_rows, tables.products)
+    stores = bounded_broadcast(enrich.repeated_keys(tables.stores, "pdv", "_store"), broadcast_rows)
+    products = bounded_broadcast(enrich.repeated_keys(tables.products, "produto", "_product"), broadcast_rows)
     lines = tables.transactions.join(stores, F.col("internal_store_id") == F.col("_store"), "left").join(
         products, F.col("internal_product_id") == F.col("_product"), "left"
     )
-    weight = F.coalesce(F.col("_store_copies"), F.lit(1)) * F.coalesce(F.col("_product_copies"), F.lit(1))
-    return lines.withColumn("weight", weight.cast("long"))
+    return lines.withColumn("weight", enrich.fanout_factor().cast("long"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
