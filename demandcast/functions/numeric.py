@@ -21,14 +21,22 @@ def log_label(qty: Column) -> Column:
     return F.log1p(floor_zero(qty))
 
 
+# Largest double below the range of a long.
+MAX_UNITS = 9.2e18
+
+
 def to_units(log_value: Column) -> Column:
-    """Log-scale value back to whole units: expm1, round half to even, floor at 0."""
-    return F.greatest(F.bround(F.expm1(log_value), 0), F.lit(0.0)).cast("long")
+    """Log-scale value back to whole units: expm1, then as ``round_units``."""
+    return round_units(F.expm1(log_value))
 
 
 def round_units(value: Column) -> Column:
-    """A unit-scale value rounded half to even and floored at 0, as a long."""
-    return F.greatest(F.bround(value, 0), F.lit(0.0)).cast("long")
+    """A unit-scale value rounded half to even and floored at 0, as a long.
+
+    NaN and values beyond a long have no unit count and give null.
+    """
+    # NaN compares as larger than any number.
+    return F.when(value < MAX_UNITS, F.greatest(F.bround(value, 0), F.lit(0.0)).cast("long"))
 
 
 def unit_prediction(log_value: Column) -> Column:

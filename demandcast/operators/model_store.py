@@ -8,12 +8,12 @@ import time
 import uuid
 from dataclasses import asdict
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from demandcast.operators.model import EarlyStoppedFit, TreeParams
-from demandcast.session import shared_dir
+from demandcast.session import models_dir
+from demandcast.sources.optional import unless_missing
 
 
 def model_key(*parts) -> str:
@@ -23,7 +23,7 @@ def model_key(*parts) -> str:
 
 
 def store_path(spark: SparkSession, kind: str, key: str) -> str:
-    return f"{shared_dir(spark).rstrip('/')}/models/{kind}-{key}"
+    return f"{models_dir(spark)}/{kind}-{key}"
 
 
 def write_facts(spark: SparkSession, path: str, facts: dict) -> None:
@@ -36,20 +36,14 @@ def write_facts(spark: SparkSession, path: str, facts: dict) -> None:
 
 
 def read_facts(spark: SparkSession, path: str) -> dict | None:
-    try:
-        row = spark.read.schema("seq long, facts string").json(path).orderBy("seq").first()
-    except AnalysisException:
-        return None
-    return json.loads(row["facts"]) if row is not None else None
+    facts = read_all_facts(spark, path)
+    return facts[0] if facts else None
 
 
 def read_all_facts(spark: SparkSession, path: str) -> list[dict]:
     """Every record appended at ``path``, oldest first (empty when none)."""
-    try:
-        rows = spark.read.schema("seq long, facts string").json(path).orderBy("seq").collect()
-    except AnalysisException:
-        return []
-    return [json.loads(r["facts"]) for r in rows]
+    records = unless_missing(lambda: spark.read.schema("seq long, facts string").json(path))
+    return [] if records is None else [json.loads(r["facts"]) for r in records.orderBy("seq").collect()]
 
 
 def save_fit(spark: SparkSession, path: str, fit: EarlyStoppedFit) -> None:

@@ -48,9 +48,9 @@ def apply_defaults(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``).  Only
-    when none is configured, as on a laptop or in tests, a fresh local folder
-    is created and registered as the checkpoint folder.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``).  When
+    none is configured, a session with a local master gets a fresh local
+    folder; on a cluster, whose machines could not share it, this is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,11 +58,24 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="demandcast-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def models_dir(spark: SparkSession) -> str:
+    """The folder that keeps fitted models from one session to the next.
+
+    ``spark.demandcast.models`` names it; otherwise it lies in the configured
+    checkpoint folder, beside the subfolders that each session makes there.
+    """
+    named = spark.conf.get("spark.demandcast.models", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return (named or f"{(configured or shared_dir(spark)).rstrip('/')}/models").rstrip("/")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     base = shared_dir(spark).rstrip("/")

@@ -35,13 +35,15 @@ def batch_id(column: str = "reference_date"):
 
 def apply_pending_batches(tables: SalesTables, store: WeeklyDeltaStore, through: str | None = None) -> None:
     """Roll up every not-yet-applied batch (up to ``through``) in one pass and store its weekly sums."""
-    lines = tables.transactions.withColumn("batch", batch_id())
+    lines = tables.transactions
     if through is not None:
-        lines = lines.where(F.col("batch") <= F.lit(through))
-    # Applied batch ids: one per arrival day, so a small, bounded list.
-    lines = lines.join(bounded_broadcast(store.applied()), "batch", "left_anti")
-    pending = SalesTables(lines, tables.stores, tables.products)
-    sums = panel_ops.weekly_sales(pending, by=("batch",))
+        lines = lines.where(F.col("reference_date") <= F.lit(through).cast("date"))
+    # The filter is on the stored date column, so a daily load's scan can skip the files of other days.
+    applied = store.applied().select(F.to_date("batch").alias("reference_date"))
+    days = lines.select("reference_date").distinct().join(bounded_broadcast(applied), "reference_date", "left_anti")
+    pending = [row["reference_date"] for row in days.collect()]
+    lines = lines.where(F.col("reference_date").isin(pending)).withColumn("batch", batch_id())
+    sums = panel_ops.weekly_sales(SalesTables(lines, tables.stores, tables.products), by=("batch",))
     store.write_deltas(sums)
 
 
@@ -53,26 +55,29 @@ def incremental_weekly_upsert(spark: SparkSession, data_dir: str, root: str | No
     return store.compact()
 
 
-def refresh_features(store: WeeklyDeltaStore, features: VersionedTable, changed: DataFrame,
-                     spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    """Recompute the modelling rows of the series touched by ``changed`` and keep the rest.
+def refresh_features(store: WeeklyDeltaStore, features: VersionedTable, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+    """Bring the modelling table up to date with every batch the store has applied; return it.
 
-    A series' features depend only on its own weekly rows, so rows of
-    untouched series are carried over; touched series are rebuilt from the
-    merged weekly table (repair included, so a donor-week change reaches its
-    copy).
+    What has changed is read from the batches that the modelling table itself
+    has absorbed, so a refresh that stopped after the weekly sums were stored
+    is made up for by the next one.  A series' features depend only on its
+    own weekly rows, so rows of untouched series are carried over; touched
+    series are rebuilt from the merged weekly table (repair included, so a
+    donor-week change reaches its copy).
     """
-    touched = changed.select(*KEYS).distinct()
-    weekly = store.merged()
-    mine = weekly.join(bounded_broadcast(touched), list(KEYS), "left_semi")
-    rebuilt = feature_table(panel_ops.repair_outlier_week(mine, spec.outlier_week, spec.donor_week), spec)
+    applied = [row["batch"] for row in store.applied().collect()]
+    changed = store.missing_from(features)
     previous = features.read(FEATURE_SCHEMA)
-    if previous is None:
-        table = rebuilt
-    else:
-        table = previous.join(bounded_broadcast(touched), list(KEYS), "left_anti").unionByName(rebuilt)
-    through = store.applied().agg(F.max("batch")).first()[0]
-    features.commit(table.select(*FEATURE_TABLE_COLUMNS), through)
+    if previous is not None and (changed is None or changed.isEmpty()):
+        return previous
+    weekly = store.merged()
+    if changed is not None:
+        touched = changed.select(*KEYS).distinct()
+        weekly = weekly.join(bounded_broadcast(touched), list(KEYS), "left_semi")
+    table = feature_table(panel_ops.repair_outlier_week(weekly, spec.outlier_week, spec.donor_week), spec)
+    if previous is not None:
+        table = previous.join(bounded_broadcast(touched), list(KEYS), "left_anti").unionByName(table)
+    features.commit(table.select(*FEATURE_TABLE_COLUMNS), applied)
     return features.read(FEATURE_SCHEMA)
 
 
@@ -81,10 +86,5 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, root: str |
     tables = open_tables(spark, data_dir)
     base = (root or run_dir(spark, "feature_refresh")).rstrip("/")
     store = WeeklyDeltaStore(spark, f"{base}/weekly")
-    features = VersionedTable(spark, f"{base}/features")
-    # Batch ids applied before this run: one per arrival day, a bounded list.
-    before = [r["batch"] for r in store.applied().collect()]
     apply_pending_batches(tables, store)
-    deltas = store.deltas()
-    changed = deltas.where(~F.col("batch").isin(before)) if before else deltas
-    return refresh_features(store, features, changed)
+    return refresh_features(store, VersionedTable(spark, f"{base}/features"))

@@ -9,8 +9,8 @@ appended to a commit log afterwards:
   first attempt that committed it, so a batch replayed after a stop (whether
   or not its earlier attempt committed) is never counted twice, and an
   attempt that stopped before its log record is ignored.
-- The stored table is the last compacted base plus every later committed
-  delta, summed per (week_start, store_id, product_id): a batch's sum is
+- The stored table is the last compacted base plus every committed delta that
+  the base does not hold yet, however late its batch arrived, summed per (week_start, store_id, product_id): a batch's sum is
   added to the existing row, or becomes a new row.  Compaction writes that
   merge as a new base snapshot, committed the same way.
 """
@@ -20,13 +20,15 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from demandcast.operators.joins import bounded_broadcast
+from demandcast.sources.optional import unless_missing
+
 WEEKLY_KEYS = ("week_start", "store_id", "product_id")
 WEEKLY_SCHEMA = "week_start date, store_id string, product_id string, qty double, net_value double"
-LOG_SCHEMA = "seq long, folder string, through string, batches array<string>"
+LOG_SCHEMA = "seq long, folder string, batches array<string>"
 
 
 def _attempt() -> str:
@@ -41,41 +43,48 @@ class CommitLog:
         self.path = path
 
     def records(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.path)
-        except AnalysisException:
-            return None
+        return unless_missing(lambda: self.spark.read.schema(LOG_SCHEMA).json(self.path))
 
-    def append(self, folder: str, through: str | None = None, batches: list[str] | None = None) -> None:
-        entry = self.spark.createDataFrame([(time.time_ns(), folder, through, batches or [])], LOG_SCHEMA)
+    def append(self, folder: str, batches: list[str]) -> None:
+        entry = self.spark.createDataFrame([(time.time_ns(), folder, batches)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.path)
 
 
 class VersionedTable:
-    """Parquet snapshots, each in its own folder, the newest committed one being current."""
+    """Parquet snapshots, each in its own folder, the newest committed one being current.
+
+    Each record lists the load batches whose sales the snapshot holds.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log = CommitLog(spark, f"{self.root}/_log")
 
-    def latest(self) -> tuple[str, str | None] | None:
+    def latest(self) -> str | None:
+        """Folder of the current snapshot."""
+        records = self.log.records()
+        row = None if records is None else records.orderBy(F.col("seq").desc()).select("folder").first()
+        return None if row is None else row["folder"]
+
+    def held(self) -> DataFrame:
+        """Ids of the batches that the current snapshot holds."""
         records = self.log.records()
         if records is None:
-            return None
-        row = records.orderBy(F.col("seq").desc()).first()
-        return None if row is None else (row["folder"], row["through"])
+            return self.spark.createDataFrame([], "batch string")
+        current = records.orderBy(F.col("seq").desc()).limit(1)
+        return current.select(F.explode("batches").alias("batch"))
 
     def read(self, schema: str) -> DataFrame | None:
         last = self.latest()
         if last is None:
             return None
-        return self.spark.read.schema(schema).parquet(last[0])
+        return self.spark.read.schema(schema).parquet(last)
 
-    def commit(self, df: DataFrame, through: str | None) -> str:
+    def commit(self, df: DataFrame, batches: list[str]) -> str:
         folder = f"{self.root}/snapshot-{_attempt()}"
         df.write.parquet(folder)
-        self.log.append(folder, through)
+        self.log.append(folder, batches)
         return folder
 
 
@@ -110,14 +119,13 @@ class WeeklyDeltaStore:
         owners = self._owners()
         if owners is None:
             return None
-        try:
-            data = self.spark.read.schema(WEEKLY_SCHEMA + ", batch string, attempt string").parquet(self.delta_path)
-        except AnalysisException:
+        schema = WEEKLY_SCHEMA + ", batch string, attempt string"
+        data = unless_missing(lambda: self.spark.read.schema(schema).parquet(self.delta_path))
+        if data is None:
             return None
-        # One row per applied batch (an arrival day or a micro-batch): small enough to broadcast.
         chosen = owners.select(F.col("batch").alias("_batch"), F.col("folder").alias("_attempt"))
         keep = (F.col("batch") == F.col("_batch")) & (F.col("attempt") == F.col("_attempt"))
-        return data.join(F.broadcast(chosen), keep, "left_semi")
+        return data.join(bounded_broadcast(chosen), keep, "left_semi")
 
     def write_deltas(self, sums: DataFrame) -> None:
         """Store per-batch weekly sums (with a ``batch`` column) as one new committed attempt.
@@ -130,7 +138,7 @@ class WeeklyDeltaStore:
         """
         fresh = sums
         if self.delta_log.records() is not None:
-            fresh = sums.join(F.broadcast(self.applied()), "batch", "left_anti")
+            fresh = sums.join(bounded_broadcast(self.applied()), "batch", "left_anti")
         attempt = _attempt()
         rows = fresh.select(*WEEKLY_KEYS, "qty", "net_value", F.col("batch").cast("string"))
         seen = Observation(f"batches_{attempt}")
@@ -139,33 +147,25 @@ class WeeklyDeltaStore:
         rows.hint("rebalance").sortWithinPartitions("batch").write.parquet(f"{self.delta_path}/attempt={attempt}")
         written = sorted(seen.get.get("batches") or [])
         if written:
-            self.delta_log.append(attempt, batches=written)
+            self.delta_log.append(attempt, written)
 
-    def merged(self) -> DataFrame:
-        """The stored table: base plus all later deltas, summed per week, store and product."""
-        base = self.base.read(WEEKLY_SCHEMA)
-        last = self.base.latest()
-        through = last[1] if last else None
-        parts = []
-        if base is not None:
-            parts.append(base)
+    def missing_from(self, table: VersionedTable) -> DataFrame | None:
+        """Committed sums of the batches that a table's current snapshot does not hold; None before the first load."""
         deltas = self.deltas()
-        if deltas is not None:
-            if through is not None:
-                deltas = deltas.where(F.col("batch") > F.lit(through))
-            parts.append(deltas.select(*WEEKLY_KEYS, "qty", "net_value"))
-        if not parts:
-            return self.spark.createDataFrame([], WEEKLY_SCHEMA)
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
+        return None if deltas is None else deltas.join(bounded_broadcast(table.held()), "batch", "left_anti")
+
+    def merged(self) -> DataFrame:
+        """The stored table: base plus all deltas it does not hold, summed per week, store and product."""
+        parts = [self.base.read(WEEKLY_SCHEMA), self.missing_from(self.base)]
+        stacked = self.spark.createDataFrame([], WEEKLY_SCHEMA)
+        for part in parts:
+            if part is not None:
+                stacked = stacked.unionByName(part.select(*WEEKLY_KEYS, "qty", "net_value"))
         return stacked.groupBy(*WEEKLY_KEYS).agg(F.sum("qty").alias("qty"), F.sum("net_value").alias("net_value"))
 
     def compact(self) -> DataFrame:
-        """Write the merged table as a new base covering every applied batch; return it."""
-        through = self.applied().agg(F.max("batch")).first()[0]
-        last = self.base.latest()
-        if last is not None and last[1] == through:
-            return self.base.read(WEEKLY_SCHEMA)
-        self.base.commit(self.merged(), through)
+        """Write the merged table as a new base holding every applied batch; return it."""
+        applied = [row["batch"] for row in self.applied().collect()]
+        if self.base.latest() is None or set(applied) - {row["batch"] for row in self.base.held().collect()}:
+            self.base.commit(self.merged(), applied)
         return self.base.read(WEEKLY_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.plans import panel
 from demandcast.plans.inputs import open_tables
-from demandcast.sources.tables import TRANSACTION_COLUMNS
+from demandcast.sources.tables import TRANSACTION_COLUMNS, SalesTables
 from demandcast.streaming import incremental, ingest
 from demandcast.streaming.store import VersionedTable, WeeklyDeltaStore
 from tests.fixtures import GOLDEN_LINES, write_tables
@@ -86,11 +86,33 @@ def test_feature_refresh_tracks_lines_so_far(spark, feed):
     features = VersionedTable(spark, f"{root}/features")
     cols = ["store_id", "product_id", "week_start", "qty", "lag_1", "roll_mean_4", "price_lag_1"]
     for through in ("2022-10-20", None):
-        before = [r["batch"] for r in store.applied().collect()]
         incremental.apply_pending_batches(tables, store, through=through)
-        deltas = store.deltas()
-        changed = deltas.where(~F.col("batch").isin(before)) if before else deltas
-        got = incremental.refresh_features(store, features, changed)
+        got = incremental.refresh_features(store, features)
         so_far = [r for r in LINES if through is None or r[5] <= date.fromisoformat(through)]
         expected = panel.feature_table(spark, write_tables(spark, so_far))
         assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_day_that_lands_after_a_later_one_still_counts(spark, feed):
+    folder, tables = feed
+    store = WeeklyDeltaStore(spark, tempfile.mkdtemp(prefix="late-"))
+    late = LINES[5][5]
+    others = tables.transactions.where(F.col("reference_date") != F.lit(late))
+    incremental.apply_pending_batches(SalesTables(others, tables.stores, tables.products), store)
+    store.compact()
+    incremental.apply_pending_batches(tables, store)
+    cols = ["week_start", "store_id", "product_id", "qty", "net_value"]
+    expected = _rows(panel.weekly_sales(spark, folder), cols)
+    assert _rows(store.merged(), cols) == expected
+    assert _rows(store.compact(), cols) == expected
+
+
+def test_refresh_after_a_stop_between_its_two_writes(spark, feed):
+    folder, tables = feed
+    root = tempfile.mkdtemp(prefix="stopped-")
+    incremental.apply_pending_batches(tables, WeeklyDeltaStore(spark, f"{root}/weekly"))
+    got = incremental.incremental_feature_refresh(spark, folder, root)
+    cols = ["store_id", "product_id", "week_start", "qty", "lag_1", "roll_mean_4", "price_lag_1"]
+    expected = _rows(panel.feature_table(spark, folder), cols)
+    assert expected and _rows(got, cols) == expected
+    assert _rows(incremental.incremental_feature_refresh(spark, folder, root), cols) == expected
