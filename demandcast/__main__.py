@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    python -m demandcast JOB DATA_DIR [--output FOLDER] [--show N] [--master URL]
+    python -m demandcast JOB DATA_DIR [--output FOLDER] [--model FOLDER] [--show N] [--master URL]
 
 JOB is the name of a job function in ``demandcast.plans`` or
 ``demandcast.streaming.incremental`` (for example ``feature_table`` or
 ``forecast_job``).  Without ``--output`` the first rows are printed; with it
-the result is written as Parquet to a folder that must not exist yet.
+the result is written as Parquet to a folder that must not exist yet.  The
+forecast jobs replace an earlier forecast in ``--output``, and read the model
+saved in ``--model`` instead of the training job's latest.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ def main(argv=None) -> None:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
+    parser.add_argument("--model", help="folder of a saved model, for the forecast jobs")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the cluster's")
     args = parser.parse_args(argv)
@@ -52,6 +55,9 @@ def main(argv=None) -> None:
     from demandcast.session import build_session
 
     spark = build_session(master=args.master) if args.master else build_session_from_cluster()
+    if args.job.startswith("forecast_job"):
+        job(spark, args.data_dir, model=args.model, output=args.output).show(args.show, truncate=False)
+        return
     result = job(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)

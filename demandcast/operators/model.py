@@ -16,6 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -32,9 +33,6 @@ log = logging.getLogger(__name__)
 # in vectors, so NaN features are passed as this value instead.
 NAN_STANDIN = sys.float_info.max
 
-# Above this many rounds, a best-round model is refitted instead of summed tree by tree.
-MAX_SUMMED_ROUNDS = 600
-
 
 def feature_vector(columns=FEATURES) -> Column:
     """The model's feature vector: the features in fixed order as doubles."""
@@ -109,10 +107,6 @@ def draw_params(settings: ModelSettings, trials: int) -> list[TreeParams]:
     return out
 
 
-def default_params(settings: ModelSettings) -> TreeParams:
-    return TreeParams(settings.default_learning_rate, settings.default_num_leaves, 1.0, 1.0)
-
-
 def middle_params(settings: ModelSettings) -> TreeParams:
     """The centre of every search range: a fixed, in-range setting for single fits."""
     def mid(r):
@@ -128,7 +122,7 @@ def middle_params(settings: ModelSettings) -> TreeParams:
 
 @dataclass
 class EarlyStoppedFit:
-    """A fit grown until ``patience`` rounds pass without a lower validation error."""
+    """The model of the best round, and the validation error of every round until the fit stopped."""
 
     model: GBTRegressionModel
     curve: list[float]
@@ -140,53 +134,49 @@ class EarlyStoppedFit:
         return len(self.curve)
 
 
+def stopping_round(curve: list[float], patience: int) -> tuple[int, int]:
+    """Best round and last round of a validation curve, read in order.
+
+    The last round is the first that lies ``patience`` rounds behind the
+    lowest error so far; a lower error after it no longer counts.
+    """
+    best = 0
+    for i, error in enumerate(curve):
+        if error < curve[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, i + 1
+    return best + 1, len(curve)
+
+
 def fit_early_stopping(train: DataFrame, valid: DataFrame, params: TreeParams, settings: ModelSettings) -> EarlyStoppedFit:
-    """Grow trees until the best validation round is ``patience`` rounds behind, or the cap.
+    """Grow trees until ``patience`` rounds pass without a lower validation error, or to the cap.
 
     A seeded MLlib fit with fewer rounds is an exact prefix of a longer one,
-    so the ensemble is regrown to a larger size until the patience rule is
-    met; the validation curve of every round comes from one
-    ``evaluateEachIteration`` pass per fit.
+    so the ensemble is regrown at twice the size until the rule is met; the
+    errors of all rounds come from one ``evaluateEachIteration`` pass per fit.
     """
     size = min(settings.first_chunk, settings.max_trees)
     while True:
         model = params.estimator(size, settings.seed).fit(train)
-        curve = model.evaluateEachIteration(valid, "absolute") if valid is not None else []
-        if not curve:
-            return EarlyStoppedFit(model, [], size, params)
-        best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
-        if best + settings.patience <= size or size >= settings.max_trees:
-            stop = min(best + settings.patience, size)
-            return EarlyStoppedFit(model, list(curve[:stop]), best, params)
-        # Grow to where the rule could next be met, with slack for a later best round.
-        size = min(settings.max_trees, max(best + settings.patience, size + settings.patience // 2))
-
-
-def predict_log(model: GBTRegressionModel, rows: DataFrame, rounds: int | None = None,
-                params: TreeParams | None = None, train: DataFrame | None = None, seed: int = 42,
-                output: str = "prediction") -> DataFrame:
-    """Log-scale predictions of the first ``rounds`` trees (all trees when None).
-
-    Up to ``MAX_SUMMED_ROUNDS`` rounds the weighted tree outputs are summed
-    directly; beyond that the prefix model is refitted, which yields the same
-    trees because fits are prefix-consistent.
-    """
-    total = model.getNumTrees
-    if rounds is None or rounds >= total:
-        return model.setPredictionCol(output).transform(rows)
-    if rounds > MAX_SUMMED_ROUNDS and params is not None and train is not None:
-        prefix = params.estimator(rounds, seed).fit(train)
-        return prefix.setPredictionCol(output).transform(rows)
-    out = rows
-    parts = []
-    for i, (tree, weight) in enumerate(zip(model.trees[:rounds], model.treeWeights[:rounds])):
-        name = f"_tree_{i}"
-        out = tree.setPredictionCol(name).transform(out)
-        parts.append(F.col(name) * F.lit(float(weight)))
-    total_col = parts[0]
-    for p in parts[1:]:
-        total_col = total_col + p
-    return out.withColumn(output, total_col).drop(*[f"_tree_{i}" for i in range(rounds)])
+        curve = list(model.evaluateEachIteration(valid, "absolute"))
+        best, last = stopping_round(curve, settings.patience)
+        if last - best >= settings.patience or size >= settings.max_trees:
+            return EarlyStoppedFit(first_trees(model, best), curve[:last], best, params)
+        size = min(settings.max_trees, 2 * size)
+
+
+def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
+    """The model as it was after ``rounds`` rounds."""
+    if rounds >= model.getNumTrees:
+        return model
+    context = SparkContext._active_spark_context
+    regression = context._jvm.org.apache.spark.ml.regression
+    trees = context._gateway.new_array(regression.DecisionTreeRegressionModel, rounds)
+    weights = context._gateway.new_array(context._jvm.double, rounds)
+    for i, (tree, weight) in enumerate(zip(model._java_obj.trees()[:rounds], model.treeWeights[:rounds], strict=True)):
+        trees[i], weights[i] = tree, float(weight)
+    return GBTRegressionModel(regression.GBTRegressionModel(f"{model.uid}_first_{rounds}", trees, weights))
 
 
 # Training rows per partition handed to the tree learner.  Each boosting round
@@ -218,9 +208,9 @@ class TrialResult:
     wmape: float | None
 
 
-def score_trial(fit: EarlyStoppedFit, train: DataFrame, valid: DataFrame, settings: ModelSettings) -> float | None:
+def score_trial(fit: EarlyStoppedFit, valid: DataFrame) -> float | None:
     """Validation WMAPE of the best round's unrounded, non-negative predictions."""
-    scored = predict_log(fit.model, valid, fit.best_round, fit.params, train, settings.seed)
+    scored = fit.model.transform(valid)
     return scored.agg(wmape(F.col("qty"), unit_prediction(F.col("prediction")))).first()[0]
 
 
@@ -242,7 +232,7 @@ def run_trials(train: DataFrame, valid: DataFrame, settings: ModelSettings, tria
         if i + 1 in done:
             return done[i + 1]
         fit = fit_early_stopping(train, valid, p, settings)
-        result = TrialResult(i + 1, p, fit.best_round, score_trial(fit, train, valid, settings))
+        result = TrialResult(i + 1, p, fit.best_round, score_trial(fit, valid))
         log.info("trial %d: best round %d of %d, wmape %s", result.trial, fit.best_round, fit.rounds, result.wmape)
         if on_result is not None:
             on_result(result)

@@ -8,7 +8,6 @@ growing the same trees again.
 from __future__ import annotations
 
 import logging
-import os
 import threading
 import uuid
 from dataclasses import asdict
@@ -26,18 +25,23 @@ from demandcast.operators import model_store as store
 from demandcast.plans.inputs import stage
 from demandcast.plans.training import split_table
 from demandcast.session import run_dir
+from demandcast.sources.optional import unless_missing
 from demandcast.spec import DEFAULT_SPEC, KEYS, ForecastSpec
 
 log = logging.getLogger(__name__)
 
 
-def _data_key(data_dir: str) -> str:
-    return os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+def _data_key(spark: SparkSession, data_dir: str) -> str:
+    """Names the input by its files' paths, sizes and times, so new data never gets an old model."""
+    tables = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in ("pos_transactions", "stores", "products")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    sums = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(tuple(files.agg(F.count("*"), sums).first()))
 
 
 def validation_path(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> str:
     params = m.middle_params(spec.model)
-    return store.store_path(spark, "validation", store.model_key(_data_key(data_dir), params, spec))
+    return store.store_path(spark, "validation", store.model_key(_data_key(spark, data_dir), params, spec))
 
 
 def validation_fit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC,
@@ -46,7 +50,7 @@ def validation_fit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFA
 
     Returns the fit, the training frame and the validation frame.
     """
-    split = split if split is not None else split_table(spark, data_dir)
+    split = split if split is not None else split_table(spark, data_dir, spec)
     train, valid = m.split_frames(split)
     params = m.middle_params(spec.model)
     path = validation_path(spark, data_dir, spec)
@@ -59,8 +63,8 @@ def validation_fit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFA
 
 def gbt_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation-week predictions of the early-stopped absolute-error boosted trees."""
-    fit, train, valid = validation_fit(spark, data_dir)
-    scored = m.predict_log(fit.model, valid, fit.best_round, fit.params, train, DEFAULT_SPEC.model.seed)
+    fit, _, valid = validation_fit(spark, data_dir)
+    scored = fit.model.transform(valid)
     return scored.select(*KEYS, "week_start", "qty", unit_prediction(F.col("prediction")).alias("prediction"))
 
 
@@ -111,12 +115,12 @@ def search(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC
     Each finished trial is appended to the search's trial log at once, so a
     search stopped part-way resumes with the remaining trials only.
     """
-    path = store.store_path(spark, "search", store.model_key(_data_key(data_dir), spec))
+    path = store.store_path(spark, "search", store.model_key(_data_key(spark, data_dir), spec))
     facts = store.read_facts(spark, path)
     if facts is not None:
         return [_trial_from(r) for r in facts["trials"]]
     done = {r["trial"]: _trial_from(r) for r in store.read_all_facts(spark, f"{path}-trials")}
-    split = split if split is not None else split_table(spark, data_dir)
+    split = split if split is not None else split_table(spark, data_dir, spec)
     train, valid = m.split_frames(split)
     lock = threading.Lock()
 
@@ -136,7 +140,7 @@ def tuning_trials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def final_model_path(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> str:
-    return store.store_path(spark, "final", store.model_key(_data_key(data_dir), spec))
+    return store.store_path(spark, "final", store.model_key(_data_key(spark, data_dir), spec))
 
 
 def refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC, path: str | None = None) -> str:
@@ -148,7 +152,7 @@ def refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC,
     facts = store.read_facts(spark, f"{path}/facts")
     if facts is not None:
         return facts["model"]
-    split = split_table(spark, data_dir)
+    split = split_table(spark, data_dir, spec)
     best = m.best_trial(search(spark, data_dir, spec, split))
     model = m.fit_final(split, best.params, spec.model)
     folder = f"{path}/model-{uuid.uuid4().hex}"
@@ -158,6 +162,15 @@ def refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC,
     return folder
 
 
+def saved_model(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> str:
+    """Folder of the model that the training job saved for this data; an error when there is none."""
+    path = final_model_path(spark, data_dir, spec)
+    facts = store.read_facts(spark, f"{path}/facts")
+    if facts is None:
+        raise FileNotFoundError(f"no saved model under {path}; run the training job first")
+    return facts["model"]
+
+
 def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on every modelling row with the best parameters and save the model; reports what was saved."""
     folder = refit(spark, data_dir)
@@ -171,10 +184,9 @@ def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_model(path: str) -> PipelineModel:
     """Load a saved model, failing with a clear message when it is missing."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {path}; run the training job first") from exc
+    if unless_missing(lambda: SparkSession.active().read.text(f"{path}/metadata")) is None:
+        raise FileNotFoundError(f"no saved model at {path}; run the training job first")
+    return PipelineModel.load(path)
 
 
 def score_rows(model, features: DataFrame) -> DataFrame:
@@ -209,7 +221,7 @@ def model_vs_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     The three baseline scores are one aggregate (three rows), read back to
     decide whether the model beats all of them.
     """
-    split = split_table(spark, data_dir)
+    split = split_table(spark, data_dir, spec)
     best = m.best_trial(search(spark, data_dir, DEFAULT_SPEC, split))
     baselines = metrics.baseline_scores(split).collect()
     rows = baselines[0]["rows"] if baselines else 0

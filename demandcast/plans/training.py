@@ -11,13 +11,13 @@ from demandcast.operators import metrics
 from demandcast.operators.selection import split_by_time, validation_cutoff
 from demandcast.plans.inputs import modelling_table, open_tables, stage
 from demandcast.plans.panel import PANEL_CTES
-from demandcast.spec import DEFAULT_SPEC, FEATURES, KEYS
+from demandcast.spec import DEFAULT_SPEC, FEATURES, KEYS, ForecastSpec
 
 
-def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_table(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """The modelling table, written once, with its is_validation flag."""
-    features = stage(spark, modelling_table(open_tables(spark, data_dir)))
-    return split_by_time(features, validation_cutoff(features, DEFAULT_SPEC).cutoff)
+    features = stage(spark, modelling_table(open_tables(spark, data_dir), spec))
+    return split_by_time(features, validation_cutoff(features, spec).cutoff)
 
 
 def latest_week_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

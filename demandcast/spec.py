@@ -77,12 +77,9 @@ class ModelSettings:
     colsample_bytree: tuple[float, float] = (0.6, 0.9)
     reg_alpha: tuple[float, float] = (0.0, 1.0)
     reg_lambda: tuple[float, float] = (0.0, 1.0)
-    # Defaults of the final refit when no search result overrides them.
-    default_learning_rate: float = 0.1
-    default_num_leaves: int = 31
-    # Trees are grown in chunks of this many rounds while early stopping looks
-    # for the best round; the chunk doubles until the patience rule is met.
-    first_chunk: int = 200
+    # Rounds of the first fit while early stopping looks for the best round;
+    # the size doubles until the patience rule is met.
+    first_chunk: int = 110
     # Parameter-search trials fitted at the same time (each is its own Spark jobs).
     parallelism: int = 8
 

@@ -17,6 +17,7 @@ from demandcast.operators import model as m
 from demandcast.operators.ranking import exact_median
 from demandcast.plans import jobs
 from demandcast.plans.training import split_table
+from demandcast.functions.numeric import round_units, to_units
 from demandcast.spec import ModelSettings
 from tests.fixtures import write_tables
 
@@ -51,7 +52,7 @@ def test_trees_beat_the_median(frames):
     split, train, valid = frames
     params = m.middle_params(SMALL)
     fit = m.fit_early_stopping(train, valid, params, SMALL)
-    model_wmape = m.score_trial(fit, train, valid, SMALL)
+    model_wmape = m.score_trial(fit, valid)
     median = exact_median(split.where(~F.col("is_validation")), "qty")
     baseline = valid.agg(F.sum(F.abs(F.col("qty") - F.lit(median))) / F.sum(F.abs("qty"))).first()[0]
     assert model_wmape < baseline
@@ -62,17 +63,25 @@ def test_stopping_law(frames):
     fit = m.fit_early_stopping(train, valid, m.TreeParams(0.05, 16, 0.8, 0.8), SMALL)
     curve = fit.curve
     best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
-    assert fit.best_round == best
+    assert fit.best_round == best == fit.model.getNumTrees
     assert len(curve) == min(best + SMALL.patience, SMALL.max_trees)
     longer = m.TreeParams(0.05, 16, 0.8, 0.8).estimator(len(curve) + 3, SMALL.seed).fit(train)
     assert longer.evaluateEachIteration(valid, "absolute")[: len(curve)] == pytest.approx(curve, abs=1e-12)
 
 
+def test_patience_ends_the_search_before_a_later_low():
+    # A made-up curve: lowest at round 10, then flat, then lower still at round 150.
+    curve = [1.0 - 0.01 * i for i in range(10)] + [0.95] * 139 + [0.5] * 50
+    for built in (110, 120, 199):
+        assert m.stopping_round(curve[:built], 100) == (10, 110)
+    assert m.stopping_round(curve[:50], 100) == (10, 50)
+
+
 def test_prefix_prediction_equals_prefix_fit(frames):
     _, train, valid = frames
     params = m.TreeParams(0.04, 12, 0.7, 0.9)
     full = params.estimator(12, SMALL.seed).fit(train)
-    summed = m.predict_log(full, valid, 7, params, train, SMALL.seed).select("prediction").collect()
+    summed = m.first_trees(full, 7).transform(valid).select("prediction").collect()
     direct = params.estimator(7, SMALL.seed).fit(train).transform(valid).select("prediction").collect()
     assert [r[0] for r in summed] == pytest.approx([r[0] for r in direct], rel=1e-9, abs=1e-9)
 
@@ -113,6 +122,16 @@ def test_forecast_job_fails_clearly_without_model(spark, planted_dir, tmp_path):
         jobs.run_forecast(spark, planted_dir, str(tmp_path / "missing"), str(tmp_path / "out"))
 
 
+def test_forecast_job_needs_a_trained_model(spark, planted_dir):
+    with pytest.raises(FileNotFoundError, match="run the training job first"):
+        jobs.forecast_job(spark, planted_dir)
+
+
+def test_nan_has_no_unit_count(spark):
+    row = spark.sql("select double('NaN') as x").select(round_units(F.col("x")).alias("r"), to_units(F.col("x")).alias("t"))
+    assert row.first() == (None, None)
+
+
 def test_trials_resume_without_refitting(frames):
     _, train, valid = frames
     first = m.run_trials(train, valid, SMALL, trials=2, parallelism=1)
