@@ -52,12 +52,13 @@ def drop_boilerplate_lines(
         shares.groupBy("site").agg(F.collect_set("line_key").alias("_boilerplate")).withColumnRenamed("site", "_site"),
         "boilerplate",
     )
-    joined = docs.join(small(dropped, 10_000), docs[site_column].cast("string").eqNullSafe(F.col("_site")), "left")
+    boilerplate = dropped["_boilerplate"]
+    joined = docs.join(small(dropped, 10_000), docs[site_column].cast("string").eqNullSafe(dropped["_site"]), "left")
     kept = F.filter(
         _lines(docs[text_column]),
-        lambda line: ~F.coalesce(F.array_contains(F.col("_boilerplate"), _line_key(line)), F.lit(False)),
+        lambda line: ~F.coalesce(F.array_contains(boilerplate, _line_key(line)), F.lit(False)),
     )
-    text = F.when(F.col("_boilerplate").isNull(), docs[text_column]).otherwise(F.array_join(kept, "\n"))
+    text = F.when(boilerplate.isNull(), docs[text_column]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias(c) if c == text_column else docs[c] for c in docs.columns])
 
 

@@ -246,7 +246,7 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, threshold: float = 0
     """The rows of ``docs`` without near-copies: the smallest ``doc_id`` of each group stays, all columns unchanged."""
     groups = near_duplicates(docs, words=words, threshold=threshold)
     dropped = staged(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped_id")).distinct(), "dropped")
-    return docs.join(small(dropped), docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    return docs.join(small(dropped), docs["doc_id"] == dropped["_dropped_id"], "left_anti")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
