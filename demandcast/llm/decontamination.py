@@ -9,13 +9,13 @@ bound are aligned, and the alignment stays inside the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.common import in_arrow, read_table
@@ -174,13 +174,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, all columns unchanged."""
     for index in passage_indexes(benchmark):
+        docs = docs.where(_holds_none_of(index)(docs["text"]))
+    return docs
 
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, index: Broadcast = index) -> pd.Series:
-            return pd.Series([not index.value.search(text) for text in texts], dtype=bool)
 
-        docs = docs.where(clean(docs["text"]))
-    return docs
+def _holds_none_of(index: Broadcast) -> Callable[[Column], Column]:
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series([not index.value.search(text) for text in texts], dtype=bool)
+
+    return clean
 
 
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
