@@ -55,7 +55,7 @@ class LanguageModel:
     scores: np.ndarray  # one row of language scores per bucket
     bias: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.0
+    reject_below: float = 0.5
 
     def raw(self, buckets: np.ndarray) -> np.ndarray:
         return self.scores[buckets].mean(0) + self.bias
@@ -76,8 +76,9 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     """Train on four fifths of the rows, then set temperature and rejection on the rest.
 
     Each document is also shown as a short run of its words, so that the model
-    learns texts of a few words too.  The rejection limit is the lowest that
-    leaves at least 99% of the accepted validation texts right.
+    learns texts of a few words too.  A text is rejected when no language is
+    likelier than all others together, or below a higher limit if it takes one
+    to have 99% of the accepted validation documents right.
     """
     languages = sorted(set(labels))
     if not languages:
@@ -87,20 +88,20 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     for text, label in zip(texts, labels, strict=True):
         words = text.split(" ")
         start, length = int(rng.integers(0, len(words))), int(rng.integers(2, 12))
-        for part in (text, " ".join(words[start : start + length])):
+        for whole, part in ((True, text), (False, " ".join(words[start : start + length]))):
             buckets, counts = np.unique(pieces(part), return_counts=True)
             if len(buckets):
-                examples.append((buckets, (counts / counts.sum()).astype(np.float32), languages.index(label)))
-    held = set(range(0, len(examples) // 2, 5))
-    train = [e for i, e in enumerate(examples) if i // 2 not in held] or examples
-    held_out = [e for i, e in enumerate(examples) if i // 2 in held]
+                examples.append((buckets, (counts / counts.sum()).astype(np.float32), languages.index(label), whole))
+    # Neighbours in the list come from one document, so they stay on one side.
+    train = [e for i, e in enumerate(examples) if i // 2 % 5] or examples
+    held_out = [e for i, e in enumerate(examples) if not i // 2 % 5]
     embeddings = rng.normal(0, 0.1, (BUCKETS, dimensions)).astype(np.float32)
     weights = np.zeros((dimensions, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
     steps, step = epochs * len(train), 0
     for _ in range(epochs):
         for i in rng.permutation(len(train)):
-            buckets, share, label = train[i]
+            buckets, share, label, _ = train[i]
             rate = 1.0 * (1 - step / steps) + 0.01
             step += 1
             average = share @ embeddings[buckets]
@@ -119,17 +120,18 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
 def _calibrate(model: LanguageModel, held_out: list[tuple]) -> None:
     if not held_out:
         return
-    raw = np.stack([share @ model.scores[buckets] + model.bias for buckets, share, _ in held_out])
-    truth = np.array([label for _, _, label in held_out])
+    raw = np.stack([share @ model.scores[buckets] + model.bias for buckets, share, _, _ in held_out])
+    truth = np.array([label for _, _, label, _ in held_out])
     temperatures = np.geomspace(0.05, 20, 60)
     losses = [-np.log(softmax(raw / t)[np.arange(len(truth)), truth] + 1e-12).mean() for t in temperatures]
     model.temperature = float(temperatures[int(np.argmin(losses))])
-    p = softmax(raw / model.temperature)
+    whole = np.array([is_whole for _, _, _, is_whole in held_out])
+    p, truth = softmax(raw[whole] / model.temperature), truth[whole]
     best, right = p.max(1), p.argmax(1) == truth
     order = np.argsort(-best)
     accurate = np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= 0.99
     if accurate.any() and not accurate[-1]:
-        model.reject_below = float(best[order][np.nonzero(accurate)[0][-1]])
+        model.reject_below = max(model.reject_below, float(best[order][np.nonzero(accurate)[0][-1]]))
 
 
 def train_language_model(docs: DataFrame, sample: TrainingSample = TrainingSample()) -> LanguageModel:
