@@ -95,3 +95,27 @@ def exact_median(df: DataFrame, value: str, slice_target: int = 100_000) -> floa
         if len(found) == len(wanted):
             break
     return (found[lo_rank - below] + found[hi_rank - below]) / 2.0
+
+
+def grouped_median(df: DataFrame, group: str, value: str, accuracy: int = MIN_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per ``group`` and the group's ``n`` rows, for few groups of any size.
+
+    A sketch brackets each group's middle ranks.  Rows below the bracket are
+    only counted, so the ordered step sees the distinct values within it.
+    """
+    margin = 2.0 / accuracy
+    brackets = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket")
+    )
+    rows = df.select(group, value).join(F.broadcast(brackets), group)
+    # All smaller values count as one entry in front of the bracket.
+    entry = F.when(F.col(value) >= F.col("bracket")[0], F.col(value))
+    counts = rows.where(F.col(value) <= F.col("bracket")[1]).groupBy(group, "n", entry.alias("entry")).count()
+    so_far = F.sum("count").over(Window.partitionBy(group).orderBy(F.col("entry").asc_nulls_first()))
+    ranked = counts.withColumn("last", so_far).withColumn("first", F.col("last") - F.col("count") + 1)
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when(rank.between(F.col("first"), F.col("last")), F.col("entry")))
+
+    return ranked.groupBy(group, "n").agg(((at(low) + at(high)) / 2).alias("median"))

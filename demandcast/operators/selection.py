@@ -37,8 +37,11 @@ def split_by_time(features: DataFrame, cutoff: date | None) -> DataFrame:
 
 
 def recent_pair_totals(features: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    """Quantity per series over feature rows whose week starts in the recent months."""
-    recent = features.where(F.month("week_start") >= spec.recent_from_month)
+    """Quantity per series over feature rows whose week starts in the recent months (or in ``recent_weeks``)."""
+    if spec.recent_weeks is None:
+        recent = features.where(F.month("week_start") >= spec.recent_from_month)
+    else:
+        recent = features.where(F.col("week_start").between(*[F.lit(day) for day in spec.recent_weeks]))
     return recent.groupBy(*KEYS).agg(F.sum("qty").alias("recent_qty"))
 
 

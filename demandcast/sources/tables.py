@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 TRANSACTIONS = "pos_transactions"
 STORES = "stores"
 PRODUCTS = "products"
+FOLLOWING_SALES = "january_sales"
 
 # Columns of the sale-line table, in stored order.
 TRANSACTION_COLUMNS = (
@@ -72,6 +73,19 @@ def read_sales_tables(spark: SparkSession, data_dir: str, check: bool = True) ->
     return tables
 
 
+def following_sales(spark: SparkSession, data_dir: str, tables: SalesTables) -> SalesTables:
+    """The sale lines of the forecast weeks, with the same store and product tables."""
+    lines = read_table(spark, data_dir, FOLLOWING_SALES).select(*TRANSACTION_COLUMNS)
+    return SalesTables(lines, tables.stores, tables.products)
+
+
+def extended_sales(spark: SparkSession, data_dir: str, tables: SalesTables) -> SalesTables:
+    """All sale lines: those before the forecast weeks and those of the forecast weeks."""
+    later = following_sales(spark, data_dir, tables).transactions
+    lines = tables.transactions.select(*TRANSACTION_COLUMNS).unionByName(later)
+    return SalesTables(lines, tables.stores, tables.products)
+
+
 def _usable(kind: str, dtype: T.DataType | None) -> bool:
     if dtype is None:
         return False

@@ -94,6 +94,8 @@ class ForecastSpec:
     rolling_size: int = 4
     validation_weeks: int = 4
     recent_from_month: int = 10
+    # First and last day of the weeks that rank the pairs; None: the months from recent_from_month on.
+    recent_weeks: tuple[date, date] | None = None
     pair_limit: int = 300_000
     seed_after: date = date(2022, 11, 28)
     horizon_start: date = date(2023, 1, 2)
