@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from demandcast.llm.common import blocks, in_arrow, read_table, small, staged, to_arrow
 from demandcast.llm.components import connected_components
-from demandcast.llm.shingles import MinHash, WordHashes, shingle_set
+from demandcast.llm.shingles import MinHash, shingle_set
 
 TREES = 20
 DEPTH = 6  # minimum hashes per label
@@ -75,11 +75,11 @@ def near_duplicates(
 
 def _fingerprints(source: DataFrame, words: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes, minhash = WordHashes(), MinHash(TREES * DEPTH)
+        minhash = MinHash(TREES * DEPTH)
         for batch in batches:
             counts, keys, signatures = [], [], []
             for text in batch.column(1).to_pylist():
-                shingles = shingle_set(text, words, hashes)
+                shingles = shingle_set(text, words)
                 counts.append(len(shingles))
                 keys.append(blake2b(shingles.tobytes(), digest_size=16).digest())
                 signatures.append(minhash.of(shingles).astype(np.uint16).tobytes() if len(shingles) else None)
@@ -138,13 +138,12 @@ def _confirmed_links(source: DataFrame, clusters: DataFrame, words: int, thresho
     members = source.join(small(members), "id")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        hashes = WordHashes()
         for batch in batches:
             yield {
                 "cluster": batch.column(0),
                 "size": batch.column(1),
                 "id": batch.column(2),
-                "shingles": [shingle_set(t, words, hashes).tobytes() for t in batch.column(3).to_pylist()],
+                "shingles": [shingle_set(t, words).tobytes() for t in batch.column(3).to_pylist()],
             }
 
     members = in_arrow(

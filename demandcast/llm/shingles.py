@@ -2,32 +2,14 @@
 
 from __future__ import annotations
 
-from hashlib import blake2b
-
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # odd multiplier that spreads the bits of a hash
+ROWS_AT_ONCE = 256  # hashes mixed with all seeds at once, so that they stay in the processor's cache
 
 
-class WordHashes(dict):
-    """64-bit hash of each word (bytes), remembered for words seen before.
-
-    It forgets everything once it holds ``limit`` words, so its memory stays
-    bounded whatever the vocabulary.
-    """
-
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of the text's ``words``-word shingles.
 
     Words are runs between ASCII white space, with A-Z lower-cased.  A text
@@ -37,14 +19,15 @@ def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     tokens = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not tokens:
         return np.zeros(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    h = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
     n = min(words, len(h))
     count = len(h) - n + 1
     out = np.full(count, n, np.uint64)
     for i in range(n):
         out = (out ^ h[i : i + count]) * _MIX
         out ^= out >> np.uint64(29)
-    return np.unique(out)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 class MinHash:
@@ -57,9 +40,11 @@ class MinHash:
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         low = (hashes >> np.uint64(32)).astype(np.uint32)
-        out = np.empty(len(self.factors), np.uint32)
-        for i, (factor, mask) in enumerate(zip(self.factors, self.masks, strict=True)):
-            out[i] = ((low ^ mask) * factor).min()
+        out = np.full(len(self.factors), 0xFFFFFFFF, np.uint32)
+        for start in range(0, len(low), ROWS_AT_ONCE):
+            mixed = low[start : start + ROWS_AT_ONCE, None] ^ self.masks
+            mixed *= self.factors
+            np.minimum(out, mixed.min(0), out=out)
         # The smallest values share their leading zeros, so they are mixed before use as labels.
         out = (out ^ (out >> np.uint32(15))) * np.uint32(0x85EBCA6B)
         return out ^ (out >> np.uint32(13))
