@@ -170,6 +170,8 @@ def _confirmed_links(source: DataFrame, clusters: DataFrame, words: int, thresho
         large = large.join(left.select("cluster"), "cluster", "left_semi")
         links = links.union(staged(_compare(large, chosen, threshold), "confirmed"))
         asked = asked.union(chosen)
+        if chosen.count() == outside.count():
+            break  # all sets outside the largest groups have now been compared with their whole cluster
     return links
 
 
