@@ -10,9 +10,9 @@ can tell, so a cluster holds whole groups.
 
 Inside the clusters links are confirmed on full shingle sets.  A cluster of up
 to ``BLOCK`` sets is compared completely.  In a larger one, ``BLOCK`` of its
-sets are compared with all the others, block by block; the sets that are still
-outside the cluster's largest group follow, until every one of them has been
-compared with the whole cluster.  A missed link would need both ends inside
+sets are compared with all the others, block by block; of the sets that are
+still outside the cluster's largest group, a new draw of ``BLOCK`` follows in
+each pass, until every one of them has been compared with the whole cluster.  A missed link would need both ends inside
 one group, so the groups are complete without comparing all pairs.
 """
 
@@ -23,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.llm.common import blocks, in_arrow, read_table, small, staged, to_arrow
@@ -32,8 +32,10 @@ from demandcast.llm.shingles import MinHash, shingle_set
 
 TREES = 20
 DEPTH = 6  # minimum hashes per label
-SKETCH = 32  # hashes, one byte each, that travel with a label
-SKETCH_MATCHES = 16  # two sets of similarity 0.8 agree on fewer only once in 50,000 cases
+SKETCH = TREES * DEPTH  # hashes, one byte each, that travel with a label
+# Sets of similarity 0.6 agree on fewer once in 18 cases, sets of similarity 0.35 on as many once in 10,000:
+# documents that only share a passage seldom form one large cluster.
+SKETCH_MATCHES = 64
 NEIGHBOURS = 4  # rows before each row of a sorted tree that are looked at
 BLOCK = 512
 
@@ -150,31 +152,35 @@ def _confirmed_links(source: DataFrame, clusters: DataFrame, words: int, thresho
         members.select("component", "size", "id", "text"), "cluster long, size long, id long, shingles binary", shingles
     )
     members = staged(members, "members")
-    part = (F.xxhash64("id") % 1_000_000 + 1_000_000) / 2_000_000.0
-    chosen = members.where((F.col("size") <= BLOCK) | (part < F.lit(BLOCK) / F.col("size")))
+    chosen = members.where((F.col("size") <= BLOCK) | (_draw(0) < F.lit(BLOCK) / F.col("size")))
     links = staged(_compare(members, chosen.select("cluster", "id"), threshold), "confirmed")
     large = members.where(F.col("size") > BLOCK)
     asked = chosen.where(F.col("size") > BLOCK).select("cluster", "id")
+    turn = 0
     while not large.isEmpty():
+        turn += 1
         outside = _outside_largest_group(large.select("cluster", "id"), links).join(asked, ["cluster", "id"], "left_anti")
-        outside = staged(outside, "outside")
-        left = outside.groupBy("cluster").agg(F.count("*").alias("left"))
-        chosen = staged(
-            outside.join(left, "cluster")
-            .where((F.col("left") <= BLOCK) | (part < F.lit(BLOCK) / F.col("left")))
-            .select("cluster", "id"),
-            "chosen",
-        )
+        outside = staged(outside.withColumn("draw", _draw(turn)), "outside")
         if outside.isEmpty():
             break
-        large = large.join(left.select("cluster"), "cluster", "left_semi")
-        links = links.union(staged(_compare(large, chosen, threshold), "confirmed"))
+        left = outside.groupBy("cluster").agg(F.count("*").alias("left"), F.min("draw").alias("first"))
+        # The smallest draw always takes part, so every pass brings each open cluster closer to its end.
+        drawn = (F.col("draw") < F.lit(BLOCK) / F.col("left")) | (F.col("draw") == F.col("first"))
+        chosen = outside.join(left, "cluster").where((F.col("left") <= BLOCK) | drawn).select("cluster", "id")
+        chosen = staged(chosen, "chosen")
+        still_open = large.join(left.select("cluster"), "cluster", "left_semi")
+        links = links.union(staged(_compare(still_open, chosen, threshold), "confirmed"))
         asked = asked.union(chosen)
         if chosen.count() == outside.count():
             break  # all sets outside the largest groups have now been compared with their whole cluster
     return links
 
 
+def _draw(turn: int) -> Column:
+    """A number from 0 to 1 for each id, independent of those of other turns."""
+    return F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(1_000_000)) / 1e6
+
+
 def _outside_largest_group(members: DataFrame, links: DataFrame) -> DataFrame:
     groups = connected_components(links).withColumnRenamed("component", "group")
     members = members.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))

@@ -49,6 +49,18 @@ def test_near_duplicates_equal_brute_force(spark, copies, monkeypatch, block):
     assert len(set(group)) < len(group)
 
 
+def test_large_cluster_with_few_links_is_compared_completely(spark, monkeypatch):
+    """All texts share a long passage, which puts them into one cluster, but only the last ten have a near-copy."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = random.Random(8)
+    shared = sentence(rng, 60)
+    texts = [" ".join(shared + [f"w{rng.randrange(10**9)}" for _ in range(15)]) for _ in range(110)]
+    texts += [text + " end" for text in texts[100:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, words=2, threshold=0.8).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == [*range(110), *range(100, 110)]
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(200), 200)
     links = [(a, b) for a, b in zip(order, order[1:], strict=False) if 77 not in (a, b)] + [(5, 5), (None, 3)]
