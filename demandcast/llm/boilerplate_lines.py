@@ -1,4 +1,10 @@
-"""Lines that a site repeats on many of its pages, found and removed with DataFrame functions only."""
+"""Lines that a site repeats on many of its pages, found and removed with DataFrame functions only.
+
+Copies of one page repeat all its lines, which are its content and no
+boilerplate.  Exact and near copies therefore count as one page: pages are
+grouped by keys of a few minimum hashes over their four-word shingles, which
+copies mostly share and pages with only a common frame mostly don't.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +17,10 @@ from demandcast.llm.common import read_table, small, staged
 MAX_SHARE = 0.1
 # ... and at least this many do, so that small sites keep their own text.
 MIN_PAGES = 5
+SKETCH = 64  # smallest shingle hashes of a page that stand for all of them
+# Copies of similarity 0.8 miss a key of their group once in 70 cases.
+COPY_KEYS = 6
+HASHES_PER_KEY = 3
 
 
 def _lines(text: Column) -> Column:
@@ -23,16 +33,56 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _copy_keys(text: Column) -> Column:
+    """``COPY_KEYS`` hashes of a text that near copies mostly share; null for texts under four words."""
+
+    def joined(items: Column, distance: int) -> Column:
+        ends = F.slice(items, distance + 1, F.greatest(F.size(items) - distance, F.lit(0)))
+        starts = F.slice(items, 1, F.size(ends))
+        return F.zip_with(starts, ends, lambda a, b: F.xxhash64(a, b))
+
+    def keys(sketch: Column) -> Column:
+        def least(seed: int) -> Column:
+            return F.array_min(F.transform(sketch, lambda h: F.xxhash64(h, F.lit(seed))))
+
+        seeds = [range(k * HASHES_PER_KEY, (k + 1) * HASHES_PER_KEY) for k in range(COPY_KEYS)]
+        return F.array(*[F.xxhash64(F.lit(k), *map(least, own)) for k, own in enumerate(seeds)])
+
+    shingles = joined(joined(F.split(text, r"\s+"), 1), 2)
+    sketches = F.array(F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH))
+    # The one-element array lets all keys read a sketch that is computed once.
+    return F.get(F.transform(F.filter(sketches, lambda s: F.size(s) > 0), keys), F.lit(0))
+
+
+def _with_page(docs: DataFrame) -> DataFrame:
+    """``page`` in place of the text: equal for exact and near copies within a site."""
+    docs = docs.withColumn("own", F.xxhash64("site", "text"))
+    keys = docs.select("site", "own", F.explode(_copy_keys(F.col("text"))).alias("key"))
+    keys = keys.select("own", F.xxhash64("site", "key").alias("key")).groupBy("own", "key").agg(F.count("*").alias("n"))
+    keys = staged(keys, "copy-keys")
+    groups = keys.groupBy("key").agg(F.sum("n").alias("size")).where(F.col("size") >= MIN_PAGES)
+    shared = staged(keys.drop("n").join(small(staged(groups, "copy-groups")), "key"), "shared-keys")
+    # Copies that miss their group's most frequent key reach it through a copy that has both keys.
+    largest = shared.groupBy("own").agg(F.max(F.struct("size", "key")).alias("largest"))
+    merged = staged(shared.join(largest, "own").groupBy("key").agg(F.max("largest").alias("largest")), "merged-keys")
+    copies = shared.join(small(merged), "key").groupBy("own").agg(F.max("largest").alias("largest"))
+    copies = small(staged(copies.select("own", F.col("largest.key").alias("group")), "copies"))
+    docs = docs.drop("text").join(copies, "own", "left")
+    return docs.withColumn("page", F.coalesce("group", "own")).drop("own", "group")
+
+
 def site_line_shares(docs: DataFrame, site_column: str = "source", text_column: str = "text") -> DataFrame:
     """Of each site and line: ``site``, ``line_key``, ``pages`` with the line, ``site_pages`` and their ratio ``share``.
 
-    A page counts once per line however often it repeats it.  Pages with a
-    null site form one site of their own; null texts count as pages without lines.
+    A page counts once per line however often it repeats it, and with all its
+    exact and near copies.  Pages with a null site form one site of their own;
+    the null texts of a site count as one page without lines.
     """
     pages = docs.select(F.col(site_column).cast("string").alias("site"), F.col(text_column).alias("text"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     keys = F.array_distinct(F.transform(_lines(F.col("text")), _line_key))
-    lines = pages.select("site", F.explode(keys).alias("line_key")).where("line_key is not null")
+    pages = staged(_with_page(pages.withColumn("keys", keys)), "pages")
+    totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
+    lines = pages.select("site", "page", F.explode("keys").alias("line_key")).where("line_key is not null").distinct()
     counts = lines.groupBy("site", "line_key").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)
     joined = counts.join(totals.withColumnRenamed("site", "of_site"), F.col("site").eqNullSafe(F.col("of_site")))
     return joined.select("site", "line_key", "pages", "site_pages", (F.col("pages") / F.col("site_pages")).alias("share"))

@@ -86,6 +86,25 @@ def test_site_boilerplate_goes(spark):
     assert texts[0] == "text 0" and texts[59] == "menu\ntext 59\nfooter 1"
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    """A third of the site's pages are exact or near copies of one page; the footer is on all pages."""
+    rng = random.Random(4)
+    footer = "all rights reserved by the owner"
+    pages = [[" ".join(sentence(rng, 20)) for _ in range(5)] for _ in range(121)]
+    for i in range(60):
+        copy = list(pages[0])
+        if i % 2:
+            copy[i % 5] += f" edit{i}"
+        pages.append(copy)
+    texts = ["\n".join(p) for p in pages]
+    docs = spark.createDataFrame([(i, f"{t}\n{footer}", "site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    cleaned = boilerplate_lines.drop_boilerplate_lines(docs)
+    assert [r.text for r in cleaned.orderBy("doc_id").collect()] == texts
+    # One of the copies is left, with its content.
+    left = near_duplicates.keep_one_of_each_group(cleaned).orderBy("doc_id").collect()
+    assert [r.text for r in left] == texts[:121]
+
+
 def test_edited_passages_are_found():
     rng = random.Random(2)
     item = " ".join(sentence(rng, 40))
