@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from demandcast.llm.common import read_table, small, staged
 
 # A line is boilerplate when more than this share of its site's pages hold it ...
-MAX_SHARE = 0.1
+MAX_SHARE = 0.01
+# ... or this share if it has few words, as pages also repeat short lines by chance ...
+MAX_SHORT_SHARE = 0.1
+SHORT = 5  # words; lines with fewer are short
 # ... and at least this many do, so that small sites keep their own text.
 MIN_PAGES = 5
 SKETCH = 64  # smallest shingle hashes of a page that stand for all of them
@@ -28,9 +31,13 @@ def _lines(text: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line without outer white space; null for blank lines, which are never boilerplate."""
+    """Hash of a line without outer white space; null for blank lines, which are never boilerplate.
+
+    The hashes of short lines are odd, those of others even.
+    """
     bare = F.trim(F.regexp_replace(line, r"[\t\r]", " "))
-    return F.when(bare != "", F.xxhash64(bare))
+    short = F.size(F.split(bare, " +")) < SHORT
+    return F.when(bare != "", F.shiftleft(F.xxhash64(bare), 1) + short.cast("long"))
 
 
 def _copy_keys(text: Column) -> Column:
@@ -89,7 +96,11 @@ def site_line_shares(docs: DataFrame, site_column: str = "source", text_column:
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, max_share: float = MAX_SHARE, site_column: str = "source", text_column: str = "text"
+    docs: DataFrame,
+    max_share: float = MAX_SHARE,
+    site_column: str = "source",
+    text_column: str = "text",
+    max_short_share: float = MAX_SHORT_SHARE,
 ) -> DataFrame:
     """``docs`` with the same rows and columns, its texts without their site's boilerplate lines.
 
@@ -97,7 +108,8 @@ def drop_boilerplate_lines(
     null text stays null.
     """
     # Few lines can reach the share: a site has at most (lines per page / max_share) of them.
-    shares = site_line_shares(docs, site_column, text_column).where(F.col("share") > max_share)
+    limit = F.when(F.col("line_key") % 2 != 0, max_short_share).otherwise(max_share)
+    shares = site_line_shares(docs, site_column, text_column).where(F.col("share") > limit)
     dropped = staged(
         shares.groupBy("site").agg(F.collect_set("line_key").alias("_boilerplate")).withColumnRenamed("site", "_site"),
         "boilerplate",
@@ -113,5 +125,5 @@ def drop_boilerplate_lines(
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on more than a tenth of its pages."""
+    """Every document without the lines that its source repeats on more than a hundredth of its pages, a tenth for short lines."""
     return drop_boilerplate_lines(read_table(spark, data_dir, "documents"))

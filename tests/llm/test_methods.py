@@ -86,6 +86,16 @@ def test_site_boilerplate_goes(spark):
     assert texts[0] == "text 0" and texts[59] == "menu\ntext 59\nfooter 1"
 
 
+def test_lines_on_few_of_many_pages_go_unless_short(spark):
+    rng = random.Random(6)
+    notice = "\nread more about this in our archive\nby the editor"
+    texts = [" ".join(sentence(rng, 20)) for _ in range(300)]
+    docs = [(i, t + notice * (i < 10), "site") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    cleaned = boilerplate_lines.drop_boilerplate_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in cleaned] == [t + "\nby the editor" * (i < 10) for i, t in enumerate(texts)]
+
+
 def test_copies_of_a_page_keep_their_lines(spark):
     """A third of the site's pages are exact or near copies of one page; the footer is on all pages."""
     rng = random.Random(4)
