@@ -44,9 +44,12 @@ def _copy_keys(text: Column) -> Column:
     """``COPY_KEYS`` hashes of a text that near copies mostly share; null for texts under four words."""
 
     def joined(items: Column, distance: int) -> Column:
-        ends = F.slice(items, distance + 1, F.greatest(F.size(items) - distance, F.lit(0)))
-        starts = F.slice(items, 1, F.size(ends))
-        return F.zip_with(starts, ends, lambda a, b: F.xxhash64(a, b))
+        def pairs(own: Column) -> Column:
+            count = F.greatest(F.size(own) - distance, F.lit(0))
+            return F.zip_with(F.slice(own, 1, count), F.slice(own, distance + 1, count), lambda a, b: F.xxhash64(a, b))
+
+        # The one-element array lets the slices read items that are computed once.
+        return F.get(F.transform(F.array(items), pairs), F.lit(0))
 
     def keys(sketch: Column) -> Column:
         def least(seed: int) -> Column:
