@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from demandcast.session import run_dir
 
-# Rows handed to a Python worker at once.  Texts can be long, so the batch is
-# kept far below Spark's default of 10,000 rows to bound a worker's memory.
-ROWS_PER_BATCH = 1000
+# Rows and bytes handed to a Python worker at once, whichever is less.  Texts
+# can be long, so the bytes bound a worker's memory.
+ROWS_PER_BATCH = 4000
+BYTES_PER_BATCH = 8 << 20
 
 # Tables with at most this many narrow rows (an id and a few numbers) may be
 # broadcast: about 20 MB.
@@ -47,9 +48,11 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def in_arrow(df: DataFrame, schema: str, rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> DataFrame:
-    """``mapInArrow`` for functions that yield dictionaries of columns."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    """``mapInArrow`` for functions that yield dictionaries of columns.
+
+    The session keeps the batch limits set here, as they are read when the result is computed.
+    """
+    bound_batches(df.sparkSession)
     arrow_schema = to_arrow(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,6 +64,12 @@ def in_arrow(df: DataFrame, schema: str, rows: Callable[[Iterator[pa.RecordBatch
     return df.mapInArrow(run, schema)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit the rows and bytes that Python workers of this session get at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
+
+
 def to_arrow(schema: str) -> pa.Schema:
     """The Arrow schema of a column list such as ``id long, name string``."""
     return pa.schema([(name, ARROW_TYPES[kind]) for name, kind in (column.split() for column in schema.split(","))])

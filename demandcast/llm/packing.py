@@ -14,8 +14,6 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,75 +22,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.common import in_arrow, read_table, small, staged
+from demandcast.llm.token_ids import VOCABULARY, batch_encoder
 
 SEQUENCE = 4096
-END_OF_DOCUMENT = 1
-VOCABULARY = "word_bpe_49k.json"
-
-
-class Encoder:
-    """Token ids of whole texts, encoding each different word once.
-
-    The vocabulary never joins characters across white space, so the ids of a
-    text are those of its words in turn.  Lower-casing A-Z leaves the ids
-    alone as well, and makes more words alike.  At most about ``limit`` words
-    are remembered.
-    """
-
-    def __init__(self, path: str, limit: int = 1_200_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-        self.limit = limit
-
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        if "<|" in text:  # may hold a special token, which is found before lower-casing
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.encode("utf-8", "surrogatepass").lower().split()
-        missing = set(words).difference(self.known)
-        if missing:
-            if len(self.known) + len(missing) > self.limit:
-                # Common words come up early, so the older half is the better one to keep.
-                self.known = dict(islice(self.known.items(), self.limit // 2))
-                missing = set(words).difference(self.known)
-            self._learn(missing)
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _learn(self, words: set[bytes]) -> None:
-        # A full stop or comma after a letter is a token of its own.
-        marked = {w for w in words if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122}
-        new = list((words - marked | {w[:-1] for w in marked} | {b".", b","}).difference(self.known))
-        texts = [word.decode("utf-8", "replace") for word in new]
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        for word in marked:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1:]]
-
-
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """One encoder per Python worker, which keeps its words from task to task."""
-    return Encoder(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE) -> DataFrame:
     """One row per piece of a document, with its length, checksum and rank among its task's pieces of that length."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        own, ranks, task = encoder(tokenizer), Counter(), TaskContext.get().partitionId()
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encoder, ranks, task = batch_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = own.ids(text or "") + end
-                for piece, start in enumerate(range(0, len(ids), 4 * sequence)):
-                    part = ids[start : start + 4 * sequence]
-                    length = len(part) // 4
-                    out.append((doc_id, piece, start // 4, length, zlib.crc32(part), task, ranks[length]))
-                    ranks[length] += 1
+            ids, starts = encoder.batch(batch.column(1))
+            places, out = starts.tolist(), []
+            for doc_id, a, b in zip(batch.column(0).to_pylist(), places, places[1:], strict=False):
+                for piece, start in enumerate(range(a, b, sequence)):
+                    part = ids[start : min(start + sequence, b)]
+                    out.append((doc_id, piece, start - a, len(part), zlib.crc32(part), task, ranks[len(part)]))
+                    ranks[len(part)] += 1
             yield dict(zip(PIECE_COLUMNS, zip(*out, strict=True) if out else [[]] * 7, strict=True))
 
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

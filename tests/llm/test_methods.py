@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from demandcast.llm import boilerplate_lines, decontamination, language, near_duplicates, packing, pii, quality, url_rules
 from demandcast.llm.components import connected_components
+from demandcast.llm.token_ids import BatchEncoder
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "se", "ta") for b in ("ba", "den", "fo", "gil", "hu", "jor", "nu")]
 
@@ -172,9 +174,13 @@ def test_packing_is_full_and_keeps_every_token(spark):
     rng = random.Random(6)
     marks = ["", ".", ",", "...", "'s", "!?", ".5", "É", "<|endoftext|>"]
     texts = [" ".join(w + rng.choice(marks) for w in sentence(rng, rng.randrange(1, 90))) for _ in range(120)]
-    encoder, plain = packing.Encoder(path, limit=50), Tokenizer.from_file(path)
-    for text in texts:
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts += ["", "  ", "İstanbul ŞEHİR", None]
+    plain = Tokenizer.from_file(path)
+    expected = [plain.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
+    encoder = BatchEncoder(path, limit=50)
+    for first in range(0, len(texts), 40):
+        ids, starts = encoder.batch(pa.array(texts[first : first + 40]))
+        assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:], strict=False)] == expected[first : first + 40]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack(docs, path, sequence=256).toPandas()
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 256) + 1
