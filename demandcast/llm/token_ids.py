@@ -24,7 +24,7 @@ class BatchEncoder:
     words of a batch; up to ``limit`` of them are remembered for the next one.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 500_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,42 +45,45 @@ class BatchEncoder:
         words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         different = words.flatten().dictionary_encode()
         found = self._of_words(different.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids, firsts = np.frombuffer(b"".join(found), "<u4"), np.cumsum(sizes) - sizes
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        ids, firsts = np.frombuffer(b"".join([*found, bytes(4)]), "<u4"), np.cumsum(sizes, dtype=np.int32) - sizes
         index = different.indices.to_numpy()
-        own = sizes[index]
-        ends = np.cumsum(own)
-        flat = ids[np.arange(own.sum()) + np.repeat(firsts[index] - ends + own, own)]
-        bounds = np.append(0, ends)[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        counts = np.diff(bounds)
+        # Every text has a word, if only an empty one; its last word gets one place more, for the end of the document.
+        last = words.offsets.to_numpy()[1:] - words.offsets[0].as_py() - 1
+        own = sizes.take(index)
+        own[last] += 1
+        ends = np.cumsum(own, dtype=np.int32)
+        out = ids.take(np.arange(own.sum(), dtype=np.int32) + np.repeat(firsts.take(index) - ends + own, own))
+        starts = np.append(0, ends[last])
+        out[starts[1:] - 1] = END_OF_DOCUMENT
         # Special tokens are found before lower-casing, so texts that may hold one are encoded whole.
         special = np.nonzero(pc.match_substring(texts, "<|").to_numpy(zero_copy_only=False))[0].tolist()
         if special:
-            parts = np.split(flat, bounds[1:-1])
+            parts = np.split(out, starts[1:-1])
             for i in special:
-                parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
-            flat, counts = np.concatenate(parts), np.array([len(part) for part in parts])
-        out = np.full(len(flat) + len(counts), END_OF_DOCUMENT, "<u4")
-        out[np.arange(len(flat)) + np.repeat(np.arange(len(counts)), counts)] = flat
-        return out, np.append(0, np.cumsum(counts + 1))
+                whole = self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids
+                parts[i] = np.array([*whole, END_OF_DOCUMENT], "<u4")
+            out, starts = np.concatenate(parts), np.append(0, np.cumsum([len(part) for part in parts]))
+        return out, starts
 
     def _of_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit numbers."""
         known = self.known
-        missing = [word for word in words if word not in known]
-        if not missing:
-            return [known[word] for word in words]
+        found = list(map(known.get, words))
+        places = [i for i, ids in enumerate(found) if ids is None]
+        if not places:
+            return found
+        missing = [words[i] for i in places]
         # A full stop or comma after a letter is a token of its own.
         marked = [word for word in missing if word[-1:] in (".", ",") and "a" <= word[-2:-1] <= "z"]
-        whole = set(missing).difference(marked)
-        bare = whole.union([word[:-1] for word in marked], ".,")
+        bare = set(missing).difference(marked).union([word[:-1] for word in marked], ".,")
         new = self._encoded([word for word in bare if word not in known])
         both = ChainMap(new, known)
         new |= {word: both[word[:-1]] + both[word[-1]] for word in marked}
-        found = [new[word] if word in new else known[word] for word in words]
+        for i, word in zip(places, missing, strict=True):
+            found[i] = new[word]
         # Common words come up early, so the first ones are worth keeping.
-        room = self.limit - len(known)
-        known |= new if len(new) <= room else {word: new[word] for word in islice(missing, max(0, room))}
+        known |= {word: new[word] for word in islice(missing, max(0, self.limit - len(known)))}
         return found
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
@@ -88,12 +91,13 @@ class BatchEncoder:
         letters = [word for word in words if word.isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
         ends = 4 * (np.nonzero(self.ends_word[ids])[0] + 1)
-        if len(ends) != len(letters):  # lower-casing takes a few letters apart
-            letters, ends = [], ends[:0]
-        others = words if not letters else [word for word in words if not word.isalpha()]
-        raw, ends = ids.tobytes(), ends.tolist()
-        out = {word: raw[a:b] for word, a, b in zip(letters, [0, *ends], ends, strict=False)}
-        for word, encoded in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+        if len(ends) == len(letters):
+            raw, ends = ids.tobytes(), ends.tolist()
+            out = {word: raw[a:b] for word, a, b in zip(letters, [0, *ends], ends, strict=False)}
+            words = [word for word in words if not word.isalpha()]
+        else:  # lower-casing takes a few letters apart
+            out = {}
+        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
             out[word] = np.array(encoded.ids, "<u4").tobytes()
         return out
 
