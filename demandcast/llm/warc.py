@@ -88,12 +88,13 @@ def _field(header: str, name: str) -> Column:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the archives in ``folder``: file, offset, header fields, ``length`` and ``payload`` (binary).
+    """All records of the archives in ``folder``: file, header fields, ``length`` and ``payload`` (binary).
 
     Bytes after a broken record are not returned, as nothing tells where the
     next record begins.
     """
-    # The reader cuts the files at every magic string and drops it.
+    # The reader cuts the files at every magic string and drops it.  How it deals them to tasks depends on
+    # the number of cores, so the pieces are read once and written with their places.
     texts = spark.read.option("lineSep", MAGIC).text(folder)
     pieces = texts.select(
         F.col("_metadata.file_path").alias("file"),
@@ -101,21 +102,24 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         "value",
     )
+    pieces = staged(pieces, "pieces", "zstd")
     candidates = staged(_successors(pieces), "candidates")
-    reached = _reachable(candidates)
-    records = staged(candidates.join(small(reached), ["file", "offset"], "left_semi"), "records")
-    whole = records.where("length <= available")
-    in_one = pieces.join(small(whole), ["file", "block", "position"]).withColumn(
-        "payload", F.substring(F.col("value").cast("binary"), F.col("header_bytes") + 5, F.col("length"))
+    records = staged(candidates.join(_reachable(candidates), ["file", "offset"], "left_semi"), "records")
+    # Nearly all pieces are whole records, so it is the few others that are looked up.
+    whole = records.where("length <= available").select("position")
+    others = staged(pieces.select("position").join(whole, "position", "left_anti"), "other-pieces")
+    in_one = pieces.join(small(others), "position", "left_anti")
+    in_one = in_one.withColumn("header", F.substring_index("value", END_OF_HEADER, 1))
+    in_one = in_one.withColumn("length", _field("header", "Content-Length").cast("int")).withColumn(
+        "payload", F.substring(F.col("value").cast("binary"), F.octet_length("header") + len(END_OF_HEADER) + 1, F.col("length"))
     )
-    columns = ["file", "offset", "header", "length", "payload"]
+    columns = ["file", "header", "length", "payload"]
     result = in_one.select(*columns)
     cut = records.where("length > available")
     if not cut.isEmpty():
         result = result.union(_rejoined(pieces, candidates, cut).select(*columns))
     return result.select(
         "file",
-        "offset",
         _field("header", "WARC-Type").alias("type"),
         _field("header", "WARC-Record-ID").alias("record_id"),
         _field("header", "WARC-Target-URI").alias("uri"),
@@ -150,11 +154,8 @@ def _successors(pieces: DataFrame) -> DataFrame:
     body = F.col("header_bytes") + len(MAGIC) + len(END_OF_HEADER)
     return parts.join(starts, ["file", "block"]).where(~F.col("is_first")).select(
         "file",
-        "block",
         "position",
         offset.alias("offset"),
-        "header",
-        "header_bytes",
         "length",
         (F.col("bytes") - F.col("header_bytes") - len(END_OF_HEADER)).alias("available"),
         (offset + body + F.col("length") + len(END_OF_RECORD)).alias("next"),
@@ -187,22 +188,22 @@ def _reachable(candidates: DataFrame) -> DataFrame:
 
 def _rejoined(pieces: DataFrame, candidates: DataFrame, cut: DataFrame) -> DataFrame:
     """Records whose payload holds the magic string, put together from the pieces it was cut into."""
-    cut = cut.select("file", F.col("offset").alias("record"), F.col("next").alias("end"), "header", "length")
-    places = candidates.select("file", "block", "position", "offset", F.col("header_bytes").alias("own_header"))
+    cut = cut.select("file", F.col("offset").alias("record"), F.col("next").alias("end"))
+    places = candidates.select("file", "position", "offset")
     # Records of a file don't overlap, so each piece belongs to one of them at most.
     inside = staged(
         places.join(cut, (places["file"] == cut["file"]) & places["offset"].between(F.col("record"), F.col("end") - 1))
-        .drop(cut["file"]),
+        .drop("file"),
         "inside",
     )
-    found = pieces.join(small(inside), ["file", "block", "position"])
+    found = pieces.join(small(inside.select("position", "offset", "record")), "position")
     parts = F.sort_array(F.collect_list(F.struct("offset", "value")))
     text = F.array_join(F.transform(parts, lambda part: part["value"]), MAGIC)
-    joined = found.groupBy("file", "record").agg(
-        text.cast("binary").alias("bytes"), F.any_value("header").alias("header"), F.any_value("length").alias("length")
-    )
-    payload = F.substring(F.col("bytes"), F.octet_length("header") + 5, F.col("length"))
-    return joined.withColumn("payload", payload).withColumnRenamed("record", "offset")
+    joined = found.groupBy("file", "record").agg(text.alias("text"))
+    joined = joined.withColumn("header", F.substring_index("text", END_OF_HEADER, 1))
+    joined = joined.withColumn("length", _field("header", "Content-Length").cast("int"))
+    payload = F.substring(F.col("text").cast("binary"), F.octet_length("header") + len(END_OF_HEADER) + 1, F.col("length"))
+    return joined.withColumn("payload", payload)
 
 
 def page_records(records: DataFrame) -> DataFrame:
