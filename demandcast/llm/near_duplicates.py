@@ -38,6 +38,7 @@ SKETCH = TREES * DEPTH  # hashes, one byte each, that travel with a label
 SKETCH_MATCHES = 64
 NEIGHBOURS = 4  # rows before each row of a sorted tree that are looked at
 BLOCK = 512
+SET_SHINGLES = 1000  # a larger set counts as several, so that a block of long texts takes no more memory
 
 
 def near_duplicates(
@@ -136,22 +137,20 @@ def _forest_neighbours(sets: DataFrame) -> DataFrame:
 
 def _confirmed_links(source: DataFrame, clusters: DataFrame, words: int, threshold: float) -> DataFrame:
     """Links between sets of one cluster that hold on full shingle sets; enough of them to span every group."""
-    members = clusters.join(clusters.groupBy("component").agg(F.count("*").alias("size")), "component")
-    members = source.join(small(members), "id")
+    members = source.join(small(clusters), "id")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             yield {
                 "cluster": batch.column(0),
-                "size": batch.column(1),
-                "id": batch.column(2),
-                "shingles": [shingle_set(t, words).tobytes() for t in batch.column(3).to_pylist()],
+                "id": batch.column(1),
+                "shingles": [shingle_set(t, words).tobytes() for t in batch.column(2).to_pylist()],
             }
 
-    members = in_arrow(
-        members.select("component", "size", "id", "text"), "cluster long, size long, id long, shingles binary", shingles
-    )
+    members = in_arrow(members.select("component", "id", "text"), "cluster long, id long, shingles binary", shingles)
     members = staged(members, "members")
+    sets = F.greatest(F.count("*"), F.ceil(F.sum(F.octet_length("shingles")) / (8 * SET_SHINGLES))).alias("size")
+    members = members.join(small(staged(members.groupBy("cluster").agg(sets), "cluster-sizes")), "cluster")
     chosen = members.where((F.col("size") <= BLOCK) | (_draw(0) < F.lit(BLOCK) / F.col("size")))
     links = staged(_compare(members, chosen.select("cluster", "id"), threshold), "confirmed")
     large = members.where(F.col("size") > BLOCK)
