@@ -22,18 +22,25 @@ from demandcast.llm.common import in_arrow, read_table
 
 Q = 8
 EDIT_SHARE = 0.1  # edits allowed per character of a passage
-# Longer benchmark items are searched as overlapping passages, so a document
-# that quotes only a part of an item is found as well.
-PASSAGE = 160
-SHORTEST = 50  # characters; shorter items are common phrases rather than leaks, and only match as they are
+# Longer benchmark items are searched as overlapping passages, one every half
+# passage.  A document that quotes at least one and a half passages of an item
+# in a row holds one of them whole, wherever the quote begins.
+PASSAGE = 80
 ITEMS_AT_ONCE = 20_000  # benchmark items in one broadcast index, about 100 MB
 TABLE_BITS = 22
+# White space beyond ASCII: next line, no-break, en quad to hair, line and paragraph separators, and the other wide ones.
+WIDE_SPACES = np.array([0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000], np.uint32)
 
 
-def characters(text: str | None) -> np.ndarray:
-    """Code points of the lower-cased text, any white space as a space."""
+def characters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the lower-cased text with any white space as one space, and the place of each in the text."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.where(codes < 33, np.uint32(32), codes)
+    space = codes < 33
+    wide = np.nonzero(codes > 0x7F)[0]
+    space[wide] = np.isin(codes[wide], WIDE_SPACES)
+    # Only the first of several white-space characters stays.
+    places = np.nonzero(~(space & np.append(False, space[:-1])))[0]
+    return np.where(space, np.uint32(32), codes)[places], places
 
 
 def gram_hashes(codes: np.ndarray) -> np.ndarray:
@@ -56,15 +63,16 @@ class PassageIndex:
         self.items: list[int] = []
         self.passages: list[np.ndarray] = []
         for item, text in items:
-            codes = characters(" ".join((text or "").split()))
+            codes = characters((text or "").strip())[0]
             last = max(0, len(codes) - PASSAGE)
             for start in sorted({*range(0, last, PASSAGE // 2), last}):
                 if len(codes) >= Q:
                     self.items.append(item)
                     self.passages.append(codes[start : start + PASSAGE])
         sizes = np.array([len(p) for p in self.passages], np.int64)
-        self.budgets = np.where(sizes >= SHORTEST, (sizes * EDIT_SHARE).astype(np.int64), 0)
-        self.needed = np.maximum(1, sizes + 1 - Q - self.budgets * Q)
+        # Short passages allow as many edits as leave one q-gram whole.
+        self.budgets = np.minimum((sizes * EDIT_SHARE).astype(np.int64), (sizes - Q) // Q)
+        self.needed = sizes + 1 - Q - self.budgets * Q
         grams = [gram_hashes(p) for p in self.passages]
         hashes = np.concatenate([*grams, np.zeros(0, np.uint32)])
         order = np.argsort(hashes, kind="stable")
@@ -76,7 +84,7 @@ class PassageIndex:
 
     def search(self, text: str | None) -> list[tuple[int, int, int]]:
         """(item, end of the passage in the text, edits) of each item found, at its best place."""
-        codes = characters(text)
+        codes, origins = characters(text)
         grams = gram_hashes(codes)
         at = np.nonzero(self.known[grams >> np.uint32(32 - TABLE_BITS)])[0]
         if not len(at):
@@ -114,7 +122,7 @@ class PassageIndex:
             item = self.items[owner]
             if edits <= budget and (item not in found or (edits, end) < found[item]):
                 found[item] = (edits, end)
-        return [(item, end, edits) for item, (edits, end) in found.items()]
+        return [(item, int(origins[min(end, len(codes)) - 1]) + 1, edits) for item, (edits, end) in found.items()]
 
 
 def align(passage: np.ndarray, text: np.ndarray, first: int, last: int) -> tuple[int, int]:
@@ -150,7 +158,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document row and benchmark item found in it: doc_id, item_id, passage_end and edits.
 
     ``passage_end`` is the offset in the text after the best matching passage.
-    Null and empty texts hold nothing; items with a null id count as item -1.
+    Quotes of 120 characters and more are found wherever they begin.  Null and
+    empty texts hold nothing, items of fewer than ``Q`` characters are not
+    searched, and items with a null id count as item -1.
     """
     found = None
     for index in passage_indexes(benchmark):

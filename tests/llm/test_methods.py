@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import re
@@ -10,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from demandcast.llm import boilerplate_lines, decontamination, language, near_duplicates, packing, pii, quality, url_rules
+from demandcast.llm import boilerplate_lines, decontamination, language, near_duplicates, packing, pii, quality, url_rules, warc
 from demandcast.llm.components import connected_components
 from demandcast.llm.token_ids import BatchEncoder
+from demandcast.session import run_dir
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "se", "ta") for b in ("ba", "den", "fo", "gil", "hu", "jor", "nu")]
 
@@ -123,11 +126,30 @@ def test_edited_passages_are_found():
     index = decontamination.PassageIndex([(7, item)])
     text = " ".join(sentence(rng, 200))
     assert index.search(text) == []
-    # One character changed and two left out; only the latter lie in the item's second passage.
-    edited = item[:50] + "q" + item[51:90] + item[92:]
+    # One character in 35 is changed, so every passage has two edits at least.
+    edited = "".join("q" if i % 35 == 30 else c for i, c in enumerate(item))
     assert [(i, edits) for i, _, edits in index.search(text + " " + edited.upper() + " " + text)] == [(7, 2)]
-    short = decontamination.PassageIndex([(7, item[:120])])
-    assert [(i, e) for i, _, e in short.search(text + edited[:119])] == [(7, 3)]
+    # A character changed and two left out.
+    short = item[:80]
+    edited = short[:30] + "#" + short[31:50] + short[52:]
+    found = decontamination.PassageIndex([(7, short)]).search(text + edited + text)
+    assert found == [(7, len(text + edited), 3)]
+
+
+def test_quotes_are_found_wherever_they_begin_and_however_they_are_spaced():
+    rng = random.Random(12)
+    item, text = " ".join(sentence(rng, 90)), " ".join(sentence(rng, 50)) + " "
+    index = decontamination.PassageIndex([(7, item), (8, "tiny one"), (9, "tiny")])
+    for start in range(0, len(item) - 120, 7):
+        assert [i for i, *_ in index.search(text + item[start : start + 120] + text)] == [7]
+    for space in ("  ", "\u00a0", "\n    ", " \u2003\t", "\r\n\r\n"):
+        spaced = text + item.replace(" ", space)
+        found = index.search(spaced + text)
+        assert [(i, edits) for i, _, edits in found] == [(7, 0)]
+        # The passage ends where the same characters end in the item.
+        end = "".join(spaced[: found[0][1]].split())
+        assert (text + item).replace(" ", "").startswith(end)
+    assert index.search(text + "Tiny  One, " + text) == [(8, len(text) + 9, 0)]
 
 
 def test_personal_data_spans():
@@ -184,3 +206,23 @@ def test_packing_is_full_and_keeps_every_token(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pieces = packing.pack(docs, path, sequence=256).toPandas()
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 256) + 1
+
+
+def test_archives_are_read_whole_whatever_the_number_of_tasks(spark):
+    """The number of cores changes between reading and using the records."""
+    rng = random.Random(9)
+    fake = warc.MAGIC + "WARC-Type: response\r\nContent-Length: 4\r\n\r\nmade\r\n\r\n"
+    payloads = {i: " ".join(sentence(rng, rng.randrange(200))) + fake * (i % 7 == 0) + str(i) for i in range(400)}
+    pages = spark.createDataFrame([(i, f"http://a.example/{i}", p) for i, p in payloads.items()], "page_id long, url string, html string")
+    folder = run_dir(spark, "archives")
+    warc.write_archives(pages.repartition(3), folder)
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "2")
+        records = warc.read_archives(spark, folder)
+        spark.conf.set("spark.sql.files.minPartitionNum", "16")
+        found = {int(r.record_id[len(warc.ID_PREFIX) + 1 : -1]): bytes(r.payload).decode() for r in records.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert found == payloads
+    digests = {r.page_id: r.payload_digest for r in warc.page_records(records).collect()}
+    assert digests == {i: base64.b32encode(hashlib.sha1(p.encode()).digest()).decode() for i, p in payloads.items()}
