@@ -2,17 +2,19 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers
 that are written by the book.  A mistyped card number or a phone number
-without its country code escapes them.  The field labels every token that
-holds a digit or an @ from its shape and its neighbours; tokens of a document
-that are equal or end in the same digits share a potential, however far apart
-they are, so one clear mention settles the unclear ones.  Words without digits
-cannot be personal data of these kinds: they are fixed as "other", which cuts
-the chain into short runs and makes whole documents cheap.
+without its country code escapes them.  The field labels every word with an @
+and every longer number, with all its groups of digits, from its shape and its
+neighbours.  Those of a document that are equal or end in the same digits share
+a potential, however far apart they are, so one clear mention settles the
+unclear ones.  All other words cannot be personal data of these kinds: they are
+fixed as "other", which cuts the chain into short runs and makes whole
+documents cheap.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,11 +31,15 @@ OTHER = len(KINDS)
 
 # The local part is matched whole or not at all, so a long word is read once.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run of digits is matched whole or not at all, too.
+IP = re.compile(r"[0-9]++(?:\.[0-9]++\.[0-9]++\.[0-9]+)?")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]")
-TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*")
+# What the field labels: words with an @, and numbers with all their groups of digits.
+WORD = re.compile(r"[^\s@]++(?:@\S*)?|@\S*")
+NUMBER = re.compile(r"[+(]{0,2}[0-9](?:[\x20().-]{0,2}[0-9])*+")
+MIN_DIGITS = 7  # numbers with fewer can't be a card or a phone number
 
 SHAPES = 13  # features of a token
 MIN_SHARED_DIGITS = 7  # two numbers that end in as many equal digits are the same number
@@ -51,8 +57,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     spans = []
     if "@" in text:
         spans += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if "@" in m[0]]
-    for m in IP.finditer(text):
-        if all(int(part[-400:]) <= 255 and not part[:-400].strip("0") for part in m[0].split(".")):
+    for m in IP.finditer(text) if text.count(".") > 2 else ():
+        if m[0].count(".") == 3 and all(int(part[-400:]) <= 255 and not part[:-400].strip("0") for part in m[0].split(".")):
             spans.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = NOT_DIGIT.sub("", m[0]) if m.end() - m.start() < 40 else ""
@@ -152,18 +158,26 @@ def same_numbers(tokens: list[str]) -> np.ndarray:
     return np.array(pairs, int).reshape(-1, 2)
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Places of the words and numbers that may be personal data, in order and without overlaps."""
+    words = [m.span() for m in WORD.finditer(text) if "@" in m[0]] if "@" in text else []
+    numbers = [m.span() for m in NUMBER.finditer(text) if m.end() - m.start() >= MIN_DIGITS]
+    numbers = [(a, b) for a, b in numbers if len(NOT_DIGIT.sub("", text[a:b])) >= MIN_DIGITS or text.count(".", a, b) == 3]
+    starts = [a for a, _ in words]
+    free = [n for n in numbers if not any(words[i][1] > n[0] for i in (bisect_left(starts, n[1]) - 1,) if i >= 0)]
+    return sorted(words + free)
+
+
 def candidate_tokens(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], np.ndarray]:
-    """Places of the tokens that may be personal data, and the kind of those inside a pattern's span (else -1)."""
-    places = [m.span() for m in TOKEN.finditer(text)]
+    """Places of the candidates, and the kind of those that share a character with a pattern's span (else -1)."""
+    places = candidates(text)
     known = np.full(len(places), -1)
-    starts = np.array([p[0] for p in places])
+    ends = [b for _, b in places]
     for start, kind, end in spans:
-        first = int(np.searchsorted(starts, start, "right")) - 1
-        for i in range(max(0, first), len(places)):
-            if places[i][0] >= end:
-                break
-            if places[i][1] > start:
-                known[i] = kind
+        i = bisect_right(ends, start)
+        while i < len(places) and places[i][0] < end:
+            known[i] = kind
+            i += 1
     return places, known
 
 

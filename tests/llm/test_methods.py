@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -163,12 +164,55 @@ def test_personal_data_spans():
     assert base == [] and spans == [(4, 2, 20)]
 
 
-def test_email_search_equals_the_plain_pattern():
-    plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+PLAIN_PATTERNS = (
+    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    r"[0-9]([\x20-]?[0-9])+",
+    r"\+[0-9][\x20().0-9-]+[0-9]",
+)
+
+
+def test_pattern_search_equals_the_plain_patterns():
+    """Random characters, cut to look like each kind now and then."""
+
+    def fits(kind: int, found: str) -> bool:
+        digits = [int(c) for c in found if c.isdigit()]
+        doubled = [d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        return (
+            True,
+            all(int(part) <= 255 for part in found.split(".")) if kind == 1 else True,
+            12 <= len(digits) <= 19 and sum(doubled) % 10 == 0,
+            9 <= len(digits) <= 15,
+        )[kind]
+
     rng = random.Random(3)
-    for _ in range(2000):
-        text = "".join(rng.choice("ab.@_ -") for _ in range(30))
-        assert [m.span() for m in plain.finditer(text)] == [(a, b) for a, k, b in pii.pattern_spans(text) if k == 0]
+    found = set()
+    for i in range(12_000):
+        text = "".join(rng.choice(("ab.@_ -", "12.3 ", "0123456789 -", "+12 ().-")[i % 4]) for _ in range(rng.choice((18, 40))))
+        plain = sorted(
+            (m.start(), kind, m.end())
+            for kind, pattern in enumerate(PLAIN_PATTERNS)
+            for m in re.finditer(pattern, text)
+            if fits(kind, m[0])
+        )
+        assert pii.pattern_spans(text) == plain
+        found |= {kind for _, kind, _ in plain}
+    assert found == {0, 1, 2, 3}
+
+
+def test_only_whole_numbers_are_added():
+    """Phone numbers have short groups of digits, which other numbers have too; all of them are made up."""
+    model = pii.fit([f"call +1 (555) 555-{i:04} or see section 2.{i % 9} of version 3.{i % 7}, in 20{i % 30:02}" for i in range(300)])
+    assert pii.all_spans("under the Licence, Version 2.0, 2004-01, section 555-01", model)[1] == []
+    text = "call +1 (555) 555-0123 today, or 555 555-0123 again"
+    assert [text[a:b] for a, _, b in pii.all_spans(text, model)[1]] == ["+1 (555) 555-0123", "555 555-0123"]
+
+
+def test_long_runs_are_read_once():
+    for text in ("1" * 1_000_000, "a" * 1_000_000 + " @", "1." * 300_000, "+1 " * 300_000):
+        start = time.process_time()
+        pii.pattern_spans(text), pii.candidates(text)
+        assert time.process_time() - start < 3
 
 
 def test_language_and_quality_on_held_out_rows(spark):
