@@ -3,7 +3,9 @@
 Copies of one page repeat all its lines, which are its content and no
 boilerplate.  Exact and near copies therefore count as one page: pages are
 grouped by keys of a few minimum hashes over their four-word shingles, which
-copies mostly share and pages with only a common frame mostly don't.
+copies mostly share.  Pages with a large common frame may share them too, but
+have text of their own: a page of which a sixth or more is in few pages of its
+group counts by itself.
 """
 
 from __future__ import annotations
@@ -24,6 +26,11 @@ SKETCH = 64  # smallest shingle hashes of a page that stand for all of them
 # Copies of similarity 0.8 miss a key of their group once in 70 cases.
 COPY_KEYS = 6
 HASHES_PER_KEY = 3
+# A page with at least this share of shingles that are rare in its group is no copy ...
+OWN_SHARE = 1 / 6
+# ... where shingles are rare on fewer pages of the group than this share of them, or than RARE_PAGES.
+RARE_SHARE = 0.05
+RARE_PAGES = 3
 
 
 def _lines(text: Column) -> Column:
@@ -41,7 +48,10 @@ def _line_key(line: Column) -> Column:
 
 
 def _copy_keys(text: Column) -> Column:
-    """``COPY_KEYS`` hashes of a text that near copies mostly share; null for texts under four words."""
+    """``keys``, ``COPY_KEYS`` hashes that near copies mostly share, and the ``sketch`` they are made of.
+
+    Null for texts under four words.
+    """
 
     def joined(items: Column, distance: int) -> Column:
         def pairs(own: Column) -> Column:
@@ -56,7 +66,8 @@ def _copy_keys(text: Column) -> Column:
             return F.array_min(F.transform(sketch, lambda h: F.xxhash64(h, F.lit(seed))))
 
         seeds = [range(k * HASHES_PER_KEY, (k + 1) * HASHES_PER_KEY) for k in range(COPY_KEYS)]
-        return F.array(*[F.xxhash64(F.lit(k), *map(least, own)) for k, own in enumerate(seeds)])
+        keys = F.array(*[F.xxhash64(F.lit(k), *map(least, own)) for k, own in enumerate(seeds)])
+        return F.struct(keys.alias("keys"), sketch.alias("sketch"))
 
     shingles = joined(joined(F.split(text, r"\s+"), 1), 2)
     sketches = F.array(F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH))
@@ -64,10 +75,9 @@ def _copy_keys(text: Column) -> Column:
     return F.get(F.transform(F.filter(sketches, lambda s: F.size(s) > 0), keys), F.lit(0))
 
 
-def _with_page(docs: DataFrame) -> DataFrame:
-    """``page`` in place of the text: equal for exact and near copies within a site."""
-    docs = docs.withColumn("own", F.xxhash64("site", "text"))
-    keys = docs.select("site", "own", F.explode(_copy_keys(F.col("text"))).alias("key"))
+def _with_page(pages: DataFrame) -> DataFrame:
+    """``page`` for each row of (site, own, keys, copy): equal for exact and near copies within a site."""
+    keys = pages.select("site", "own", F.explode("copy.keys").alias("key"))
     keys = keys.select("own", F.xxhash64("site", "key").alias("key")).groupBy("own", "key").agg(F.count("*").alias("n"))
     keys = staged(keys, "copy-keys")
     groups = keys.groupBy("key").agg(F.sum("n").alias("size")).where(F.col("size") >= MIN_PAGES)
@@ -76,9 +86,23 @@ def _with_page(docs: DataFrame) -> DataFrame:
     largest = shared.groupBy("own").agg(F.max(F.struct("size", "key")).alias("largest"))
     merged = staged(shared.join(largest, "own").groupBy("key").agg(F.max("largest").alias("largest")), "merged-keys")
     copies = shared.join(small(merged), "key").groupBy("own").agg(F.max("largest").alias("largest"))
-    copies = small(staged(copies.select("own", F.col("largest.key").alias("group")), "copies"))
-    docs = docs.drop("text").join(copies, "own", "left")
-    return docs.withColumn("page", F.coalesce("group", "own")).drop("own", "group")
+    copies = staged(copies.select("own", F.col("largest.key").alias("group")), "copies")
+    copies = small(staged(_without_own_text(pages, copies), "true-copies"))
+    return pages.join(copies, "own", "left").select("site", "keys", F.coalesce("group", "own").alias("page"))
+
+
+def _without_own_text(pages: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``copies`` (own, group) whose pages consist of shingles that their group shares."""
+    sketches = pages.select("own", "copy.sketch").join(small(copies), "own").groupBy("own")
+    sketches = staged(sketches.agg(F.any_value("group").alias("group"), F.any_value("sketch").alias("sketch")), "copy-sketches")
+    shingles = sketches.select("own", "group", F.explode("sketch").alias("shingle"))
+    enough = F.greatest(F.lit(RARE_PAGES), RARE_SHARE * F.count("*")).alias("enough")
+    common = shingles.groupBy("group", "shingle").agg(F.count("*").alias("n"))
+    common = common.join(small(staged(sketches.groupBy("group").agg(enough), "group-sizes")), "group").where("n >= enough")
+    common = small(staged(common.select("group", "shingle"), "common-shingles"))
+    shares = shingles.join(common, ["group", "shingle"]).groupBy("own").agg(F.count("*").alias("common"))
+    true = sketches.join(shares, "own").where(F.col("common") > (1 - OWN_SHARE) * F.size("sketch"))
+    return true.select("own", "group")
 
 
 def site_line_shares(docs: DataFrame, site_column: str = "source", text_column: str = "text") -> DataFrame:
@@ -89,8 +113,9 @@ def site_line_shares(docs: DataFrame, site_column: str = "source", text_column:
     the null texts of a site count as one page without lines.
     """
     pages = docs.select(F.col(site_column).cast("string").alias("site"), F.col(text_column).alias("text"))
-    keys = F.array_distinct(F.transform(_lines(F.col("text")), _line_key))
-    pages = staged(_with_page(pages.withColumn("keys", keys)), "pages")
+    keys = F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("keys")
+    pages = pages.select("site", F.xxhash64("site", "text").alias("own"), keys, _copy_keys(F.col("text")).alias("copy"))
+    pages = staged(_with_page(staged(pages, "page-keys")), "pages")
     totals = pages.select("site", "page").distinct().groupBy("site").agg(F.count("*").alias("site_pages"))
     lines = pages.select("site", "page", F.explode("keys").alias("line_key")).where("line_key is not null").distinct()
     counts = lines.groupBy("site", "line_key").agg(F.count("*").alias("pages")).where(F.col("pages") >= MIN_PAGES)

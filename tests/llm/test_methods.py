@@ -121,6 +121,19 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert [r.text for r in left] == texts[:121]
 
 
+@pytest.mark.parametrize("frame", [0.7, 0.81])
+def test_large_frames_go(spark, frame):
+    """Each page has 30 lines that are on all pages, and some of its own."""
+    rng = random.Random(14)
+    lines = [" ".join(sentence(rng, 8)) for _ in range(30)]
+    own = round(240 * (1 - frame) / frame / 8)
+    texts = ["\n".join(" ".join(sentence(rng, 8)) for _ in range(own)) for _ in range(300)]
+    docs = [(i, "\n".join(lines[:15] + [t] + lines[15:]), "site") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    cleaned = boilerplate_lines.drop_boilerplate_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in cleaned] == texts
+
+
 def test_edited_passages_are_found():
     rng = random.Random(2)
     item = " ".join(sentence(rng, 40))
