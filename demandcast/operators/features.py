@@ -84,6 +84,11 @@ def holiday_table(weekly: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> DataF
     return weeks.select("week_start", holiday_in_week(F.col("week_start"), spec.holidays).alias("has_holiday"))
 
 
+def warmup_rows(spec: ForecastSpec = DEFAULT_SPEC) -> int:
+    """First rows of each series that the modelling table leaves out."""
+    return max(spec.rolling_size, *spec.lags)
+
+
 def feature_table(repaired: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, keep_warmup: bool = False) -> DataFrame:
     """The 19-column modelling table from repaired weekly rows.
 
@@ -103,7 +108,6 @@ def feature_table(repaired: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, keep_w
         **rolling_columns(size),
         "has_holiday": holiday_in_week(F.col("week_start"), spec.holidays),
     }
-    warmup = max(size, max(spec.lags))
     full = priced.select(
         "week_start",
         *KEYS,
@@ -114,7 +118,7 @@ def feature_table(repaired: DataFrame, spec: ForecastSpec = DEFAULT_SPEC, keep_w
         F.row_number().over(w).alias("_position"),
     )
     if not keep_warmup:
-        full = full.where(F.col("_position") > warmup)
+        full = full.where(F.col("_position") > warmup_rows(spec))
     names = [c for c in FEATURE_TABLE_COLUMNS if c in full.columns]
     extra = [c for c in full.columns if c not in names and c != "_position"]
     return full.select(*names, *extra)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import log_label, to_units, unit_prediction, wmape
-from demandcast.spec import FEATURES, ModelSettings
+from demandcast.spec import DEFAULT_SPEC, FEATURES, KEYS, ModelSettings
 
 log = logging.getLogger(__name__)
 
@@ -179,25 +179,20 @@ def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
     return GBTRegressionModel(regression.GBTRegressionModel(f"{model.uid}_first_{rounds}", trees, weights))
 
 
-# Training rows per partition handed to the tree learner.  Each boosting round
-# runs a few jobs over every partition, so tiny partitions only add latency.
-ROWS_PER_PARTITION = 500_000
+def training_rows(rows: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Features and label of the rows without NaN (the fit refuses them), dealt out by series.
 
-
-def sized_for_fitting(train: DataFrame) -> DataFrame:
-    """Coalesce the training rows to about ``ROWS_PER_PARTITION`` rows per partition."""
-    rows = train.count()
-    wanted = max(1, math.ceil(rows / ROWS_PER_PARTITION))
-    current = train.rdd.getNumPartitions()
-    return train.coalesce(wanted) if wanted < current else train
+    Each series always lies in the same one of ``settings.partitions``
+    partitions and its weeks in order, so the trees depend on the rows and the
+    settings alone, not on files, cores or the size of the table.
+    """
+    dealt = model_frame(rows).where(~F.col("has_nan")).repartition(settings.partitions, *KEYS)
+    return dealt.sortWithinPartitions(*KEYS, "week_start").select("features", "label")
 
 
-def split_frames(split: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training rows without NaN (the fit refuses them) and all validation rows."""
-    framed = model_frame(split)
-    train = framed.where(~F.col("is_validation") & ~F.col("has_nan")).select("features", "label")
-    valid = framed.where(F.col("is_validation"))
-    return train, valid
+def split_frames(split: DataFrame, settings: ModelSettings = DEFAULT_SPEC.model) -> tuple[DataFrame, DataFrame]:
+    """The rows to fit on and all validation rows."""
+    return training_rows(split.where(~F.col("is_validation")), settings), model_frame(split.where("is_validation"))
 
 
 @dataclass
@@ -275,8 +270,9 @@ def fit_final(rows: DataFrame, params: TreeParams, settings: ModelSettings) -> P
     The result is a ``PipelineModel`` holding only the fitted trees; it reads
     the ``features`` vector built by ``model_frame``.
     """
-    framed = sized_for_fitting(model_frame(rows).where(~F.col("has_nan")).select("features", "label"))
-    return PipelineModel([params.estimator(settings.max_trees, settings.seed).fit(framed)])
+    # Written once, as each boosting round reads the rows again.
+    fitted = params.estimator(settings.max_trees, settings.seed).fit(training_rows(rows, settings).checkpoint())
+    return PipelineModel([fitted])
 
 
 class SavedModelScorer:

@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.operators.features import warmup_rows
 from demandcast.operators.ranking import top_k
 from demandcast.spec import DEFAULT_SPEC, KEYS, ForecastSpec
 
 
-@dataclass(frozen=True)
-class Cutoff:
-    last_week: date | None
-    cutoff: date | None
+def validation_cutoff(weekly: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> date | None:
+    """First validation week: ``validation_weeks`` before the latest week of the modelling table.
 
-
-def validation_cutoff(features: DataFrame, spec: ForecastSpec = DEFAULT_SPEC) -> Cutoff:
-    """Latest modelling week and the validation cutoff ``validation_weeks`` weeks earlier.
-
-    One global max (partial per task), read back as a scalar.
+    It comes from the repaired weekly rows, without building any feature: a
+    series reaches the modelling table with its latest week as soon as it has
+    more rows than the warm-up takes.
     """
-    last = features.agg(F.max("week_start")).first()[0]
-    if last is None:
-        return Cutoff(None, None)
-    return Cutoff(last, last - timedelta(days=7 * spec.validation_weeks))
+    series = weekly.groupBy(*KEYS).agg(F.count("*").alias("weeks"), F.max("week_start").alias("last_week"))
+    last = series.where(F.col("weeks") > warmup_rows(spec)).agg(F.max("last_week")).first()[0]
+    return None if last is None else last - timedelta(days=7 * spec.validation_weeks)
 
 
 def split_by_time(features: DataFrame, cutoff: date | None) -> DataFrame:

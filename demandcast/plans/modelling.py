@@ -51,12 +51,12 @@ def validation_fit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFA
     Returns the fit, the training frame and the validation frame.
     """
     split = split if split is not None else split_table(spark, data_dir, spec)
-    train, valid = m.split_frames(split)
+    train, valid = m.split_frames(split, spec.model)
     params = m.middle_params(spec.model)
     path = validation_path(spark, data_dir, spec)
     fit = store.load_fit(spark, path)
     if fit is None:
-        fit = m.fit_early_stopping(m.sized_for_fitting(stage(spark, train)), valid, params, spec.model)
+        fit = m.fit_early_stopping(stage(spark, train), valid, params, spec.model)
         store.save_fit(spark, path, fit)
     return fit, train, valid
 
@@ -121,14 +121,14 @@ def search(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC
         return [_trial_from(r) for r in facts["trials"]]
     done = {r["trial"]: _trial_from(r) for r in store.read_all_facts(spark, f"{path}-trials")}
     split = split if split is not None else split_table(spark, data_dir, spec)
-    train, valid = m.split_frames(split)
+    train, valid = m.split_frames(split, spec.model)
     lock = threading.Lock()
 
     def record(result: m.TrialResult) -> None:
         with lock:
             store.write_facts(spark, f"{path}-trials", _trial_record(result))
 
-    results = m.run_trials(m.sized_for_fitting(stage(spark, train)), stage(spark, valid), spec.model,
+    results = m.run_trials(stage(spark, train), stage(spark, valid), spec.model,
                            parallelism=spec.model.parallelism, done=done, on_result=record)
     store.write_facts(spark, path, {"trials": [_trial_record(r) for r in results]})
     return results
@@ -147,10 +147,12 @@ def refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC,
     """Fit all modelling rows with the best trial's parameters and ``max_trees`` trees; save it.
 
     Returns the saved model's folder (an earlier complete save is reused).
+    The forecast jobs use it from then on.
     """
     path = path or final_model_path(spark, data_dir, spec)
     facts = store.read_facts(spark, f"{path}/facts")
     if facts is not None:
+        serve_model(spark, data_dir, facts["model"])
         return facts["model"]
     split = split_table(spark, data_dir, spec)
     best = m.best_trial(search(spark, data_dir, spec, split))
@@ -159,22 +161,33 @@ def refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC,
     model.write().save(folder)
     store.write_facts(spark, f"{path}/facts",
                       {"model": folder, "trial": best.trial, "wmape": best.wmape, "trees": spec.model.max_trees})
+    serve_model(spark, data_dir, folder)
     return folder
 
 
-def saved_model(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> str:
-    """Folder of the model that the training job saved for this data; an error when there is none."""
-    path = final_model_path(spark, data_dir, spec)
-    facts = store.read_facts(spark, f"{path}/facts")
-    if facts is None:
-        raise FileNotFoundError(f"no saved model under {path}; run the training job first")
-    return facts["model"]
+def _serving_log(spark: SparkSession, data_dir: str) -> str:
+    """The log of models in service for a data folder, whatever files it holds by now."""
+    return store.store_path(spark, "serving", store.model_key(data_dir.rstrip("/")))
+
+
+def serve_model(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Make the forecast jobs of this data folder use the model saved at ``folder``, also after more sales arrive."""
+    store.write_facts(spark, _serving_log(spark, data_dir), {"model": folder})
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the model in service for this data folder; an error when there is none."""
+    log_path = _serving_log(spark, data_dir)
+    served = store.read_all_facts(spark, log_path)
+    if not served:
+        raise FileNotFoundError(f"no saved model for {data_dir} in {log_path}; run the training job first")
+    return served[-1]["model"]
 
 
-def final_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_refit(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
     """Refit on every modelling row with the best parameters and save the model; reports what was saved."""
-    folder = refit(spark, data_dir)
-    facts = store.read_facts(spark, f"{final_model_path(spark, data_dir)}/facts")
+    folder = refit(spark, data_dir, spec)
+    facts = store.read_facts(spark, f"{final_model_path(spark, data_dir, spec)}/facts")
     gbt = PipelineModel.load(folder).stages[-1]
     return spark.createDataFrame(
         [(folder, int(facts["trial"]), facts["wmape"], int(gbt.getNumTrees))],

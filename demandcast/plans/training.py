@@ -8,16 +8,22 @@ from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import log_label, to_units
 from demandcast.operators import metrics
+from demandcast.operators.features import feature_table
 from demandcast.operators.selection import split_by_time, validation_cutoff
-from demandcast.plans.inputs import modelling_table, open_tables, stage
+from demandcast.plans.inputs import modelling_table, open_tables, repaired_panel, stage
 from demandcast.plans.panel import PANEL_CTES
 from demandcast.spec import DEFAULT_SPEC, FEATURES, KEYS, ForecastSpec
 
 
 def split_table(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
-    """The modelling table, written once, with its is_validation flag."""
-    features = stage(spark, modelling_table(open_tables(spark, data_dir), spec))
-    return split_by_time(features, validation_cutoff(features, spec).cutoff)
+    """The modelling table with its is_validation flag, written once for jobs that read it several times."""
+    return stage(spark, time_split(spark, data_dir, spec))
+
+
+def time_split(spark: SparkSession, data_dir: str, spec: ForecastSpec = DEFAULT_SPEC) -> DataFrame:
+    """The modelling table with its is_validation flag; only the cutoff is computed before it is used."""
+    weekly = repaired_panel(open_tables(spark, data_dir), spec)
+    return split_by_time(feature_table(weekly, spec), validation_cutoff(weekly, spec))
 
 
 def latest_week_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +66,7 @@ GROUP BY b.last_week, b.cutoff
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each modelling row labelled training or validation by its week alone."""
-    return split_table(spark, data_dir).select(*KEYS, "week_start", "qty", "is_validation")
+    return time_split(spark, data_dir).select(*KEYS, "week_start", "qty", "is_validation")
 
 
 TEMPORAL_SPLIT_SQL = PANEL_CTES + _CUTOFF_CTE + "SELECT store_id, product_id, week_start, qty, is_validation FROM split"
@@ -86,7 +92,7 @@ FROM labelled
 
 def validation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """WMAPE and log-scale MAE of the previous-week forecast on the validation weeks."""
-    return metrics.naive_metrics(split_table(spark, data_dir))
+    return metrics.naive_metrics(time_split(spark, data_dir))
 
 
 VALIDATION_METRICS_SQL = (
@@ -151,7 +157,7 @@ def model_matrix(split: DataFrame) -> DataFrame:
 
 def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per modelling row: the feature array the model reads, its label and flags."""
-    return model_matrix(split_table(spark, data_dir))
+    return model_matrix(time_split(spark, data_dir))
 
 
 _FEATURE_LIST_SQL = ", ".join(f"CAST({c} AS DOUBLE)" for c in FEATURES)

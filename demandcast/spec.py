@@ -82,6 +82,9 @@ class ModelSettings:
     first_chunk: int = 110
     # Parameter-search trials fitted at the same time (each is its own Spark jobs).
     parallelism: int = 8
+    # Partitions of the training rows.  Trees sample rows partition by partition, so the number is part
+    # of what determines them; on a cluster, set it to about the cores that one fit may use.
+    partitions: int = 4
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ and 10% seeded noise, so past weeks predict the next one well.
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from demandcast.operators import model as m
 from demandcast.operators.ranking import exact_median
-from demandcast.plans import jobs
+from demandcast.plans import jobs, modelling
 from demandcast.plans.training import split_table
 from demandcast.functions.numeric import round_units, to_units
-from demandcast.spec import ModelSettings
-from tests.fixtures import write_tables
+from demandcast.spec import ForecastSpec, ModelSettings
+from tests.fixtures import TX_SCHEMA, line, write_tables
 
 SMALL = ModelSettings(max_trees=30, patience=4, first_chunk=8, trials=2, parallelism=2)
 
@@ -127,6 +128,30 @@ def test_forecast_job_needs_a_trained_model(spark, planted_dir):
         jobs.forecast_job(spark, planted_dir)
 
 
+def test_trained_model_serves_after_new_sales(spark, tmp_path):
+    """Raw tables to a saved model to a forecast, with more sales in between; each step looks the model up anew."""
+    lines = [(str(s), "10", date(2022, 1, 3) + timedelta(days=7 * w), 5 + s + w % 3, 20) for s in range(1, 7) for w in range(52)]
+    folder = write_tables(spark, lines, stores=[str(s) for s in range(1, 7)], products=["10"])
+    spec = ForecastSpec(pair_limit=4).with_model(max_trees=6, patience=2, first_chunk=4, trials=2, parallelism=2)
+    report = jobs.training_job(spark, folder, spec).first()
+    assert report.trees == 6 and modelling.saved_model(spark, folder) == report.model_path
+    more = spark.createDataFrame([line("1", "10", date(2022, 12, 31), 3, 9)], TX_SCHEMA)
+    more.write.mode("append").parquet(f"{folder}/pos_transactions.parquet")
+    assert modelling.saved_model(spark, folder + "/") == report.model_path
+    assert jobs.forecast_job(spark, folder, output=str(tmp_path / "out"), spec=spec).count() == 5 * 4
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_trees_do_not_depend_on_how_the_table_is_cut(spark, planted_dir, partitions):
+    settings = replace(SMALL, partitions=partitions)
+    split = split_table(spark, planted_dir)
+    trees = [
+        m.middle_params(settings).estimator(5, settings.seed).fit(m.split_frames(split.repartition(n), settings)[0]).toDebugString
+        for n in (1, 7)
+    ]
+    assert trees[0].partition("\n")[2] == trees[1].partition("\n")[2]
+
+
 def test_nan_has_no_unit_count(spark):
     row = spark.sql("select double('NaN') as x").select(round_units(F.col("x")).alias("r"), to_units(F.col("x")).alias("t"))
     assert row.first() == (None, None)
@@ -143,7 +168,6 @@ def test_trials_resume_without_refitting(frames):
 
 def test_backtest_rows_cover_every_series_and_week(spark, planted_dir):
     from demandcast.plans.jobs import backtest_rows
-    from demandcast.spec import ForecastSpec
 
     spec = ForecastSpec(model=SMALL)
     rows = backtest_rows(spark, planted_dir, spec).collect()
