@@ -19,7 +19,7 @@ from demandcast.llm.common import read_table, small, staged
 MAX_SHARE = 0.01
 # ... or this share if it has few words, as pages also repeat short lines by chance ...
 MAX_SHORT_SHARE = 0.1
-SHORT = 5  # words; lines with fewer are short
+SHORT = 5  # words, by single spaces; lines with fewer are short
 # ... and at least this many do, so that small sites keep their own text.
 MIN_PAGES = 5
 SKETCH = 64  # smallest shingle hashes of a page that stand for all of them
@@ -42,8 +42,8 @@ def _line_key(line: Column) -> Column:
 
     The hashes of short lines are odd, those of others even.
     """
-    bare = F.trim(F.regexp_replace(line, r"[\t\r]", " "))
-    short = F.size(F.split(bare, " +")) < SHORT
+    bare = F.trim(line, F.lit(" \t\r"))
+    short = F.substring_index(bare, " ", SHORT - 1) == bare
     return F.when(bare != "", F.shiftleft(F.xxhash64(bare), 1) + short.cast("long"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator
 
@@ -60,10 +61,23 @@ def in_arrow(df: DataFrame, schema: str, rows: Callable[[Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[f.name], type=f.type) for f in arrow_schema], schema=arrow_schema
             )
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers stay alive between tasks, and what they hold on to would
+    count against the executor while the JVM works alone.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:  # only some C libraries have it
+        trim(0)
+
+
 def bound_batches(spark: SparkSession) -> None:
     """Limit the rows and bytes that Python workers of this session get at once."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
