@@ -79,7 +79,7 @@ class ModelSettings:
     reg_lambda: tuple[float, float] = (0.0, 1.0)
     # Rounds of the first fit while early stopping looks for the best round;
     # the size doubles until the patience rule is met.
-    first_chunk: int = 110
+    first_chunk: int = 150
     # Parameter-search trials fitted at the same time (each is its own Spark jobs).
     parallelism: int = 8
     # Partitions of the training rows.  Trees sample rows partition by partition, so the number is part
