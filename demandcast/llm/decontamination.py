@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcast.llm.common import in_arrow, read_table
+from demandcast.llm.common import bound_batches, in_arrow, read_table, release_memory
 
 Q = 8
 EDIT_SHARE = 0.1  # edits allowed per character of a passage
@@ -94,8 +94,8 @@ class PassageIndex:
         ends = np.cumsum(counts)
         hits = np.arange(ends[-1]) + np.repeat(low - ends + counts, counts)
         owners = self.owners[hits]
-        # Most passages share fewer q-grams with the whole text than one band would need.
-        likely = (np.bincount(owners, minlength=len(self.needed)) >= self.needed)[owners]
+        # Most passages share fewer different q-grams with the whole text than one band would need.
+        likely = (np.bincount(self.owners[np.unique(hits)], minlength=len(self.needed)) >= self.needed)[owners]
         if not likely.any():
             return []
         hits, owners = hits[likely], owners[likely]
@@ -183,6 +183,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark passage, all columns unchanged."""
+    bound_batches(docs.sparkSession)
     for index in passage_indexes(benchmark):
         docs = docs.where(_holds_none_of(index)(docs["text"]))
     return docs
@@ -190,8 +191,10 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _holds_none_of(index: Broadcast) -> Callable[[Column], Column]:
     @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not index.value.search(text) for text in texts], dtype=bool)
+    def clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in texts:
+            yield pd.Series([not index.value.search(text) for text in part], dtype=bool)
+        release_memory()
 
     return clean
 
