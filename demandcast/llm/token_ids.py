@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_OF_DOCUMENT = 1
+WORDS_AT_ONCE = 10_000  # the tokenizer takes much memory for each word of a call
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -24,7 +25,7 @@ class BatchEncoder:
     words of a batch; up to ``limit`` of them are remembered for the next one.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -87,6 +88,12 @@ class BatchEncoder:
         return found
 
     def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        out = {}
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            out |= self._encoded_part(words[start : start + WORDS_AT_ONCE])
+        return out
+
+    def _encoded_part(self, words: list[str]) -> dict[str, bytes]:
         # Words of letters alone are encoded in one go; each of them has one token that ends a word, its last.
         letters = [word for word in words if word.isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
