@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from demandcast.session import run_dir
 
 # Rows and bytes handed to a Python worker at once, whichever is less.  Texts
-# can be long, so the bytes bound a worker's memory.
-ROWS_PER_BATCH = 4000
-BYTES_PER_BATCH = 8 << 20
+# can be long, so the bytes bound the memory of a worker and of its executor.
+ROWS_PER_BATCH = 1000
+BYTES_PER_BATCH = 3 << 20
 
 # Tables with at most this many narrow rows (an id and a few numbers) may be
 # broadcast: about 20 MB.

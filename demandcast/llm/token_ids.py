@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import ChainMap
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -25,7 +26,7 @@ class BatchEncoder:
     words of a batch; up to ``limit`` of them are remembered for the next one.
     """
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -109,6 +110,18 @@ class BatchEncoder:
         return out
 
 
+def larger_batches(batches: Iterator[pa.RecordBatch], size: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, which share more words."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= size:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
 @lru_cache(maxsize=1)
 def batch_encoder(path: str) -> BatchEncoder:
     """One encoder per Python worker, which keeps its words from task to task."""

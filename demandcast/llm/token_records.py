@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.common import in_arrow, read_table, small, staged
-from demandcast.llm.token_ids import VOCABULARY, batch_encoder
+from demandcast.llm.token_ids import VOCABULARY, batch_encoder, larger_batches
 from demandcast.session import run_dir
 
 END_MARK = "\ufffd" * 5 + "\n"
@@ -86,7 +86,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str) -> int:
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encoder, number, before = batch_encoder(tokenizer), 0, 0
-        for batch in batches:
+        for batch in larger_batches(batches):
             ids, starts = encoder.batch(batch.column(1))
             raw, out = ids.astype(f"<u{width}").tobytes(), []
             places = starts.tolist()
