@@ -26,7 +26,7 @@ class BatchEncoder:
     words of a batch; up to ``limit`` of them are remembered for the next one.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -110,7 +110,7 @@ class BatchEncoder:
         return out
 
 
-def larger_batches(batches: Iterator[pa.RecordBatch], size: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+def larger_batches(batches: Iterator[pa.RecordBatch], size: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes, which share more words."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -123,6 +123,6 @@ def larger_batches(batches: Iterator[pa.RecordBatch], size: int = 6 << 20) -> It
 
 
 @lru_cache(maxsize=1)
-def batch_encoder(path: str) -> BatchEncoder:
+def batch_encoder(path: str, limit: int = 300_000) -> BatchEncoder:
     """One encoder per Python worker, which keeps its words from task to task."""
-    return BatchEncoder(path)
+    return BatchEncoder(path, limit)

@@ -40,6 +40,7 @@ LENGTH, LENGTH_BYTES = "<Q", 8
 CHECKSUM, CHECKSUM_BYTES = "<I", 4
 HEAD, HEAD_BYTES = "<QQq", 24
 FRAME_BYTES = LENGTH_BYTES + 2 * CHECKSUM_BYTES + HEAD_BYTES + len(END_MARK.encode())
+KNOWN_WORDS = 1_000_000  # that a worker remembers with their ids, about 150 MB
 NO_ID = -(2**63)  # stands for a null document id
 
 
@@ -85,7 +86,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str) -> int:
     width = 2 if batch_encoder(tokenizer).size <= TWO_BYTE_IDS else 4
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder, number, before = batch_encoder(tokenizer), 0, 0
+        encoder, number, before = batch_encoder(tokenizer, KNOWN_WORDS), 0, 0
         for batch in larger_batches(batches):
             ids, starts = encoder.batch(batch.column(1))
             raw, out = ids.astype(f"<u{width}").tobytes(), []
