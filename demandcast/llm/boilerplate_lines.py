@@ -62,11 +62,11 @@ def _copy_keys(text: Column) -> Column:
         return F.get(F.transform(F.array(items), pairs), F.lit(0))
 
     def keys(sketch: Column) -> Column:
-        def least(seed: int) -> Column:
-            return F.array_min(F.transform(sketch, lambda h: F.xxhash64(h, F.lit(seed))))
+        def key(seed: int) -> Column:
+            mixed = F.transform(sketch, lambda h: F.xxhash64(h, F.lit(seed)))
+            return F.xxhash64(F.lit(seed), F.slice(F.sort_array(mixed), 1, HASHES_PER_KEY))
 
-        seeds = [range(k * HASHES_PER_KEY, (k + 1) * HASHES_PER_KEY) for k in range(COPY_KEYS)]
-        keys = F.array(*[F.xxhash64(F.lit(k), *map(least, own)) for k, own in enumerate(seeds)])
+        keys = F.array(*map(key, range(COPY_KEYS)))
         return F.struct(keys.alias("keys"), sketch.alias("sketch"))
 
     shingles = joined(joined(F.split(text, r"\s+"), 1), 2)
