@@ -1,8 +1,8 @@
 """Boosted-tree demand model on MLlib: inputs, early stopping, parameter search, scoring.
 
 The model is MLlib's ``GBTRegressor`` with absolute-error loss on the label
-ln(1 + max(qty, 0)).  Trees are grown by distributed jobs over the
-modelling rows; only parameters, per-round errors and fitted models reach
+ln(1 + max(qty, 0)).  ``boosting`` grows its trees by distributed passes over
+the modelling rows; only parameters, per-round errors and fitted models reach
 the driver.
 """
 
@@ -19,11 +19,12 @@ from dataclasses import asdict, dataclass
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.functions.numeric import log_label, to_units, unit_prediction, wmape
+from demandcast.operators import boosting
 from demandcast.spec import DEFAULT_SPEC, FEATURES, KEYS, ModelSettings
 
 log = logging.getLogger(__name__)
@@ -73,18 +74,29 @@ class TreeParams:
         """Depth of a balanced tree with at least ``num_leaves`` leaves."""
         return max(1, math.ceil(math.log2(max(2, self.num_leaves))))
 
-    def estimator(self, trees: int, seed: int) -> GBTRegressor:
-        return GBTRegressor(
-            featuresCol="features",
-            labelCol="label",
-            lossType="absolute",
-            maxIter=trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy=repr(float(self.colsample_bytree)),
-            seed=seed,
-        )
+    def rules(self, seed: int) -> boosting.Rules:
+        return boosting.Rules(self.max_depth, self.learning_rate, self.subsample, self.colsample_bytree, seed)
+
+    def estimator(self, trees: int, seed: int) -> TreeEstimator:
+        return TreeEstimator(self, trees, seed)
+
+
+@dataclass(frozen=True)
+class TreeEstimator:
+    """Fits a fixed number of trees, without early stopping."""
+
+    params: TreeParams
+    trees: int
+    seed: int
+
+    def fit(self, train: DataFrame) -> GBTRegressionModel:
+        models = []
+
+        def finished(_, fit, limits):
+            models.append(boosting.to_model(train.sparkSession, fit, self.trees, limits))
+
+        boosting.boost(train, None, [boosting.Boosting(self.params.rules(self.seed))], self.trees, lambda _: False, finished)
+        return models[0]
 
 
 def draw_params(settings: ModelSettings, trials: int) -> list[TreeParams]:
@@ -149,21 +161,35 @@ def stopping_round(curve: list[float], patience: int) -> tuple[int, int]:
     return best + 1, len(curve)
 
 
-def fit_early_stopping(train: DataFrame, valid: DataFrame, params: TreeParams, settings: ModelSettings) -> EarlyStoppedFit:
-    """Grow trees until ``patience`` rounds pass without a lower validation error, or to the cap.
+def fit_side_by_side(train: DataFrame, valid: DataFrame, params: list[TreeParams], settings: ModelSettings,
+                     on_fit: Callable[[int, EarlyStoppedFit], None]) -> None:
+    """Grow one early-stopped fit per parameter set, all in the same passes over the rows.
 
-    A seeded MLlib fit with fewer rounds is an exact prefix of a longer one,
-    so the ensemble is regrown at twice the size until the rule is met; the
-    errors of all rounds come from one ``evaluateEachIteration`` pass per fit.
+    A fit ends once ``patience`` rounds pass without a lower validation
+    error, or at the cap, and goes to ``on_fit`` with its index while the
+    others grow on.
     """
-    size = min(settings.first_chunk, settings.max_trees)
-    while True:
-        model = params.estimator(size, settings.seed).fit(train)
-        curve = list(model.evaluateEachIteration(valid, "absolute"))
+    def stops(curve: list[float]) -> bool:
         best, last = stopping_round(curve, settings.patience)
-        if last - best >= settings.patience or size >= settings.max_trees:
-            return EarlyStoppedFit(first_trees(model, best), curve[:last], best, params)
-        size = min(settings.max_trees, 2 * size)
+        return last - best >= settings.patience
+
+    def hand_over(i: int, fit: boosting.Boosting, limits: list) -> None:
+        best, _ = stopping_round(fit.curve, settings.patience)
+        on_fit(i, EarlyStoppedFit(boosting.to_model(train.sparkSession, fit, best, limits), fit.curve, best, params[i]))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        ended = []
+        boosting.boost(train, valid, [boosting.Boosting(p.rules(settings.seed)) for p in params], settings.max_trees, stops,
+                       lambda *fit: ended.append(pool.submit(hand_over, *fit)))
+        for future in ended:
+            future.result()
+
+
+def fit_early_stopping(train: DataFrame, valid: DataFrame, params: TreeParams, settings: ModelSettings) -> EarlyStoppedFit:
+    """Grow trees until ``patience`` rounds pass without a lower validation error, or to the cap."""
+    fits = []
+    fit_side_by_side(train, valid, [params], settings, lambda _, fit: fits.append(fit))
+    return fits[0]
 
 
 def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
@@ -180,14 +206,13 @@ def first_trees(model: GBTRegressionModel, rounds: int) -> GBTRegressionModel:
 
 
 def training_rows(rows: DataFrame, settings: ModelSettings) -> DataFrame:
-    """Features and label of the rows without NaN (the fit refuses them), dealt out by series.
+    """Features and label of the rows without NaN (the fit leaves them out), and what decides their sampling.
 
-    Each series always lies in the same one of ``settings.partitions``
-    partitions and its weeks in order, so the trees depend on the rows and the
-    settings alone, not on files, cores or the size of the table.
+    Trees sample a row by its series and week, so they depend on the rows and
+    the settings alone, not on files, cores or partitions.
     """
     dealt = model_frame(rows).where(~F.col("has_nan")).repartition(settings.partitions, *KEYS)
-    return dealt.sortWithinPartitions(*KEYS, "week_start").select("features", "label")
+    return dealt.select("features", "label", boosting.row_draw())
 
 
 def split_frames(split: DataFrame, settings: ModelSettings = DEFAULT_SPEC.model) -> tuple[DataFrame, DataFrame]:
@@ -212,7 +237,7 @@ def score_trial(fit: EarlyStoppedFit, valid: DataFrame) -> float | None:
 def run_trials(train: DataFrame, valid: DataFrame, settings: ModelSettings, trials: int | None = None,
                parallelism: int = 4, done: dict[int, TrialResult] | None = None,
                on_result: Callable[[TrialResult], None] | None = None) -> list[TrialResult]:
-    """Fit and score every drawn parameter set; trials run concurrently as separate Spark jobs.
+    """Fit and score every drawn parameter set, ``parallelism`` of them side by side.
 
     Draws are seeded, so trial i has the same parameters on every run:
     ``done`` holds results of an earlier, interrupted run, which are not
@@ -220,21 +245,20 @@ def run_trials(train: DataFrame, valid: DataFrame, settings: ModelSettings, tria
     example to record it).
     """
     params = draw_params(settings, trials or settings.trials)
-    done = done or {}
+    results = {i: r for i, r in (done or {}).items() if i <= len(params)}
+    missing = [i for i in range(1, len(params) + 1) if i not in results]
+    for start in range(0, len(missing), max(1, parallelism)):
+        group = missing[start : start + max(1, parallelism)]
 
-    def one(i_p):
-        i, p = i_p
-        if i + 1 in done:
-            return done[i + 1]
-        fit = fit_early_stopping(train, valid, p, settings)
-        result = TrialResult(i + 1, p, fit.best_round, score_trial(fit, valid))
-        log.info("trial %d: best round %d of %d, wmape %s", result.trial, fit.best_round, fit.rounds, result.wmape)
-        if on_result is not None:
-            on_result(result)
-        return result
+        def score(at: int, fit: EarlyStoppedFit, group=group) -> None:
+            result = TrialResult(group[at], fit.params, fit.best_round, score_trial(fit, valid))
+            log.info("trial %d: best round %d of %d, wmape %s", result.trial, fit.best_round, fit.rounds, result.wmape)
+            results[result.trial] = result
+            if on_result is not None:
+                on_result(result)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, enumerate(params)))
+        fit_side_by_side(train, valid, [params[i - 1] for i in group], settings, score)
+    return [results[i + 1] for i in range(len(params))]
 
 
 def best_trial(results: list[TrialResult]) -> TrialResult:
@@ -270,7 +294,7 @@ def fit_final(rows: DataFrame, params: TreeParams, settings: ModelSettings) -> P
     The result is a ``PipelineModel`` holding only the fitted trees; it reads
     the ``features`` vector built by ``model_frame``.
     """
-    # Written once, as each boosting round reads the rows again.
+    # Written once, as the fit also reads them to count them and to place the bins.
     fitted = params.estimator(settings.max_trees, settings.seed).fit(training_rows(rows, settings).checkpoint())
     return PipelineModel([fitted])
 
