@@ -7,7 +7,7 @@ series counts, the outlier week and how far lags reach back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.operators import enrich
@@ -176,6 +176,16 @@ FROM p LEFT JOIN pl ON p.key = pl.key
 """
 
 
+def line_digest() -> list[Column]:
+    """128 bits that stand for a whole sale line, so that tasks needn't hold its eleven columns.
+
+    Two different lines among a billion share them with a chance below 1e-20.
+    Hashes pass over nulls, so the places of the nulls are hashed as well.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in TRANSACTION_COLUMNS])
+    return [F.xxhash64(F.lit(i), nulls, *TRANSACTION_COLUMNS).alias(f"digest_{i}") for i in (0, 1)]
+
+
 def duplicate_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sale lines exactly repeat another line (null equals null, NaN equals NaN).
 
@@ -183,7 +193,7 @@ def duplicate_transaction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     of copies holding a large share of the table moves as one row per task.
     """
     tables = open_tables(spark, data_dir)
-    groups = tables.transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    groups = tables.transactions.groupBy(*line_digest()).agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows_total"),
         F.count(F.lit(1)).cast("long").alias("rows_distinct"),
