@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -55,3 +56,31 @@ def test_fits_side_by_side_equal_fits_alone(spark, rows):
     context.setJobGroup("", "")
     jobs = {g: len(context.statusTracker().getJobIdsForGroup(g)) for g in ("together", "alone")}
     assert jobs["together"] < 0.8 * jobs["alone"]
+
+
+def test_large_tables_keep_all_cores_equally_busy():
+    assert boosting.partitions(4, 190_000, 12) == 4
+    assert boosting.partitions(4, 1_900_000, 12) == 12
+    for rows in (22_000_000, 120_000_000):
+        parts = boosting.partitions(4, rows, 12)
+        assert parts % 12 == 0 and rows / parts <= boosting.PARTITION_ROWS
+
+
+@pytest.mark.parametrize("number", [0, 3])
+def test_features_counted_together_give_the_sums_of_each(number):
+    rng, sizes, rows = np.random.default_rng(5), [31, 1, 32, 12, 2, 32], 5000
+    values = np.stack([rng.integers(0, size, rows) for size in sizes]).astype(np.uint8)
+    bins = boosting.Bins([np.arange(size - 1.0) for size in sizes], rows)
+    assert len(bins.groups) < len(sizes)
+    block = boosting.Block(values, rng.integers(2**32, size=rows, dtype=np.uint32), rng.random(rows) < 0.1, rng.normal(size=(1, rows)))
+    tree = boosting.Tree(3)
+    tree.feature[:3], tree.cut[:3] = [2, 0, 3], [10, 20, boosting.ALL_LEFT]
+    node = np.where(values[2] > 10, 2, np.where(values[0] > 20, 1, 0))
+    rules = boosting.Rules(3, 0.05, 0.8, 1.0, 42)
+    found = boosting.level_sums(boosting.histogram(block, 0, rules, number, tree, 2, bins, bins.combined(values)), number, 2, bins)
+    used = boosting.sampled(block.draw, 42, number, 0.8) & ~block.valid
+    target = np.where(block.error[0] >= 0, 1.0, -1.0) if number else block.error[0]
+    for f, column in enumerate(values):
+        place = (node * boosting.BINS + column)[used]
+        assert (found[0, f] == np.bincount(place, minlength=4 * boosting.BINS)).all()
+        assert found[1, f] == pytest.approx(np.bincount(place, target[used], 4 * boosting.BINS), abs=1e-6)
