@@ -84,3 +84,23 @@ def test_features_counted_together_give_the_sums_of_each(number):
         place = (node * boosting.BINS + column)[used]
         assert (found[0, f] == np.bincount(place, minlength=4 * boosting.BINS)).all()
         assert found[1, f] == pytest.approx(np.bincount(place, target[used], 4 * boosting.BINS), abs=1e-6)
+
+
+@pytest.mark.parametrize("number", [0, 3])
+def test_a_level_is_known_from_the_smaller_children(number):
+    rng, rows = np.random.default_rng(7), 4000
+    values = rng.integers(0, 32, (3, rows)).astype(np.uint8)
+    bins = boosting.Bins([np.arange(31.0)] * 3, rows)
+    block = boosting.Block(values, rng.integers(2**32, size=rows, dtype=np.uint32), rng.random(rows) < 0.1, rng.normal(size=(1, rows)))
+    tree, rules = boosting.Tree(3), boosting.Rules(3, 0.05, 0.8, 1.0, 42)
+    # The node on the right of the first cut stays whole.
+    tree.feature[:2], tree.cut[:2], tree.rows[1:5] = [2, 0], [10, 25], [1000, 1900, 800, 200]
+
+    def sums(level, counted=None):
+        found = boosting.histogram(block, 0, rules, number, tree, level, bins, bins.combined(values), counted)
+        return boosting.level_sums(found, number, level - (counted is not None), bins)
+
+    assert tree.smaller(1).tolist() == [True, False] and tree.smaller(2).tolist() == [False, True, False, True]
+    for level in (1, 2):
+        counted = tree.smaller(level)
+        assert (boosting.with_siblings(sums(level, counted), sums(level - 1), counted) == sums(level)).all()
