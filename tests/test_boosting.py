@@ -104,3 +104,16 @@ def test_a_level_is_known_from_the_smaller_children(number):
     for level in (1, 2):
         counted = tree.smaller(level)
         assert (boosting.with_siblings(sums(level, counted), sums(level - 1), counted) == sums(level)).all()
+
+
+def test_tasks_or_the_driver_add_up_the_same_histograms(rows, monkeypatch):
+    train, valid = rows.where("store_id % 4 > 0"), rows.where("store_id % 4 = 0")
+    curves = []
+    for most in (0, 256):
+        monkeypatch.setattr(boosting, "DRIVER_HISTOGRAMS", most)
+        found = {}
+        m.fit_side_by_side(train, valid, PARAMS, ModelSettings(max_trees=3, patience=3), lambda i, fit, found=found: found.update({i: fit.curve}))
+        curves.append(found)
+    assert curves[0].keys() == curves[1].keys() == {0, 1}
+    for i in range(2):
+        assert curves[0][i] == pytest.approx(curves[1][i], abs=1e-12)
