@@ -3,9 +3,10 @@
 MLlib's learner visits every row as an object at every level of every tree.
 Here each task keeps its rows as small arrays of feature bins, several fits
 share each pass over them, and the validation error of a round comes with the
-next round's first pass.  The rules are those of ``GBTRegressor``: the first
-tree learns the label, later ones the sign of the error, and the result is a
-``GBTRegressionModel``.
+next round's first pass.  That pass also leaves a small copy of the rows that
+the new tree is grown from, which its other passes read.  The rules are those
+of ``GBTRegressor``: the first tree learns the label, later ones the sign of
+the error, and the result is a ``GBTRegressionModel``.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ PARTITION_ROWS = 2_000_000
 BLOCK_ROWS = 100_000
 # Features are counted together as long as their bins have no more combinations than this.
 COMBINED_BINS = 1024
+# Trees after which the predictions are written anew; until then they are added up again for each tree.
+WRITTEN_AFTER = 4
 # Histograms, of at most a few hundred KB each, that the driver adds up itself.
 DRIVER_HISTOGRAMS = 256
 # A cut that sends every row to the left.
@@ -49,10 +52,14 @@ class Tree:
     def __init__(self, depth: int):
         nodes = 2 ** (depth + 1) - 1
         self.depth = depth
-        self.feature = np.zeros(nodes, np.int64)
+        self.feature = np.zeros(nodes, np.int16)
         self.cut = np.full(nodes, ALL_LEFT, np.uint8)
         self.value, self.gain, self.rows = np.zeros(nodes), np.zeros(nodes), np.zeros(nodes, np.int64)
 
+    def __getstate__(self) -> dict:
+        """Tasks only route rows and look up their values."""
+        return {c: getattr(self, c) for c in ("depth", "feature", "cut", "value")}
+
     def route(self, bins: np.ndarray, levels: int, names: np.ndarray | None = None) -> np.ndarray:
         """The node that each row reaches after so many levels: its place within that level, or its name."""
         if names is None:
@@ -153,6 +160,20 @@ class Block:
     error: np.ndarray
 
 
+@dataclass
+class Drawn:
+    """The rows of a block that a tree of any fit is grown from.
+
+    ``sign`` tells per fit whether the label lies below the prediction (-1) or
+    not (1), and 0 where the fit leaves the row out.  ``missed`` is each fit's
+    summed absolute error on the block's validation rows.
+    """
+
+    bins: np.ndarray
+    sign: np.ndarray
+    missed: np.ndarray
+
+
 class Bins:
     """The limits between the bins of each feature, and which features are counted together."""
 
@@ -260,25 +281,41 @@ def sampled(draw: np.ndarray, seed: int, number: int, share: float) -> np.ndarra
     return drawn_anew(draw, seed, number) < share * 2**32
 
 
-def advanced(block: Block, kept: list[tuple[int, Tree, float]]) -> Block:
-    """The block after one more tree of each fit that goes on: its place so far, the tree and its weight."""
-    error = np.empty((len(kept), len(block.draw)))
-    for at, (i, tree, weight) in enumerate(kept):
-        leaves = weight * tree.value[2**tree.depth - 1 :]
-        np.subtract(block.error[i], leaves.take(tree.route(block.bins, tree.depth)), out=error[at])
+def advanced(block: Block, added: list[list[tuple[int, Tree, float]]]) -> Block:
+    """The block after more trees of each fit that goes on; for each round the fits' places so far, trees and weights."""
+    error = block.error
+    for kept in added:
+        error = np.stack([error[i] - (weight * tree.value[2**tree.depth - 1 :]).take(tree.route(block.bins, tree.depth))
+                          for i, tree, weight in kept])
     return Block(block.bins, block.draw, block.valid, error)
 
 
-def histogram(block: Block, i: int, rules: Rules, number: int, tree: Tree, level: int, bins: Bins,
-              combined: list[np.ndarray], counted: np.ndarray | None = None, used: np.ndarray | None = None) -> np.ndarray:
+def drawn(block: Block, fits: list[Rules], number: int) -> Drawn:
+    """What growing a later tree needs of the block."""
+    draws = {seed: drawn_anew(block.draw, seed, number) for seed in {rules.seed for rules in fits}}
+    # No fit uses rows beyond the largest share, so they are dropped before anything else is worked out.
+    rows = np.flatnonzero(np.any([draw < max(r.subsample for r in fits if r.seed == seed) * 2**32
+                                  for seed, draw in draws.items()], axis=0) & ~block.valid)
+    sign = np.empty((len(fits), len(rows)), np.int8)
+    for i, rules in enumerate(fits):
+        above = (block.error[i] >= 0).take(rows).view(np.int8)
+        sign[i] = (2 * above - 1) * (draws[rules.seed].take(rows) < rules.subsample * 2**32)
+    missed = np.array([np.abs(error[block.valid]).sum() for error in block.error])
+    return Drawn(block.bins.take(rows, axis=1), sign, missed)
+
+
+def histogram(block: Block | Drawn, i: int, rules: Rules, number: int, tree: Tree, level: int, bins: Bins,
+              combined: list[np.ndarray], counted: np.ndarray | None = None) -> np.ndarray:
     """Two sums by group of features, node of the level and combination of bins.
 
     For the first tree they are rows and summed labels, for later ones the
     rows that lie below and not below their prediction.  ``counted`` limits
-    them to some nodes, ``used`` tells the rows that the tree is grown from.
+    them to some nodes.
     """
-    if used is None:
-        used = sampled(block.draw, rules.seed, number, rules.subsample) & ~block.valid
+    if isinstance(block, Drawn):
+        error, used = block.sign[i], block.sign[i] != 0
+    else:
+        error, used = block.error[i], sampled(block.draw, rules.seed, number, rules.subsample) & ~block.valid
     nodes, names = 2**level, None
     if counted is not None:
         nodes = int(counted.sum())
@@ -289,11 +326,11 @@ def histogram(block: Block, i: int, rules: Rules, number: int, tree: Tree, level
     start = node.take(rows) * np.int64(bins.width)
     out = np.empty((2, len(combined), cells))
     if number:
-        start += (block.error[i] >= 0).take(rows) * np.int64(cells)
+        start += (error >= 0).take(rows) * np.int64(cells)
         for g, code in enumerate(combined):
             out[:, g] = np.bincount(start + code.take(rows), minlength=2 * cells).reshape(2, cells)
         return out
-    label = np.round(block.error[i].take(rows) / bins.unit) * bins.unit
+    label = np.round(error.take(rows) / bins.unit) * bins.unit
     for g, code in enumerate(combined):
         place = start + code.take(rows)
         out[0, g], out[1, g] = np.bincount(place, minlength=cells), np.bincount(place, label, cells)
@@ -336,25 +373,22 @@ def best_splits(sums: np.ndarray, rules: Rules, number: int, level: int) -> dict
                 "child_value": child_total / child_rows, "rows": all_rows[:, 0, 0], "value": (all_total / np.maximum(all_rows, 1))[:, 0, 0]}
 
 
-def level_splits(state: RDD, fits: list[Rules], number: int, trees: list[Tree], level: int, bins: Bins,
+def level_splits(rows: RDD, fits: list[Rules], number: int, trees: list[Tree], level: int, bins: Bins,
                  above: dict[int, np.ndarray]) -> dict[int, tuple]:
     """Per fit, the best splits of a level and the summed validation error, from one pass over the rows.
 
+    The rows are blocks for the first tree and ``Drawn`` for later ones.
     ``above`` holds each fit's sums at the level before and gets those of this level.
     """
     plans = [(i, fits[i], tree, tree.smaller(level) if level else None) for i, tree in enumerate(trees) if level < tree.depth]
 
-    def measure(part: Iterator[Block]) -> Iterator[tuple]:
+    def measure(part: Iterator[Block | Drawn]) -> Iterator[tuple]:
         sums = {}
         for block in part:
             combined = bins.combined(block.bins)
-            draws = {seed: drawn_anew(block.draw, seed, number) for seed in {rules.seed for _, rules, _, _ in plans}}
             for i, rules, tree, counted in plans:
-                error = 0.0
-                if level == 0 and number:
-                    error = float(np.abs(block.error[i][block.valid]).sum())
-                used = (draws[rules.seed] < rules.subsample * 2**32) & ~block.valid
-                new = (histogram(block, i, rules, number, tree, level, bins, combined, counted, used), error)
+                error = float(block.missed[i]) if level == 0 and number else 0.0
+                new = (histogram(block, i, rules, number, tree, level, bins, combined, counted), error)
                 sums[i] = added(sums[i], new) if i in sums else new
         for i, (found, error) in sums.items():
             yield i, (level_sums(found, number, max(level - 1, 0), bins), error)
@@ -362,10 +396,10 @@ def level_splits(state: RDD, fits: list[Rules], number: int, trees: list[Tree],
     def added(a: tuple, b: tuple) -> tuple:
         return a[0] + b[0], a[1] + b[1]
 
-    found = state.mapPartitions(measure)
-    if len(plans) * state.getNumPartitions() > DRIVER_HISTOGRAMS:
+    found = rows.mapPartitions(measure)
+    if len(plans) * rows.getNumPartitions() > DRIVER_HISTOGRAMS:
         # Tasks add them up first, so the driver gets one small histogram of each fit.
-        found = found.reduceByKey(added, min(len(plans), state.getNumPartitions()))
+        found = found.reduceByKey(added, min(len(plans), rows.getNumPartitions()))
     whole = {}
     for i, value in found.collect():
         whole[i] = added(whole[i], value) if i in whole else value
@@ -402,13 +436,17 @@ def boost(train: DataFrame, valid: DataFrame | None, fits: list[Boosting], max_t
     bins = Bins(limits, count)
     state = blocks(rows.repartition(parts, "draw"), limits, len(fits))
     state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    before = None
+    before, added = None, []
     going = list(range(len(fits)))
     for number in range(max_trees + (valid is not None)):
         trees = [Tree(fits[i].rules.depth) for i in going]
-        level, sums = 0, {}
+        level, sums, rules = 0, {}, [fits[i].rules for i in going]
+        grown_from = state
+        if number:
+            grown_from = state.map(lambda block, added=added, rules=rules, number=number: drawn(advanced(block, added), rules, number))
+            grown_from.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         while any(level < t.depth for t in trees):
-            found = level_splits(state, [fits[i].rules for i in going], number, trees, level, bins, sums)
+            found = level_splits(grown_from, rules, number, trees, level, bins, sums)
             if before is not None:
                 before.unpersist()
                 before = None
@@ -418,6 +456,8 @@ def boost(train: DataFrame, valid: DataFrame | None, fits: list[Boosting], max_t
             if not any([trees[place].split(level, splits) for place, (splits, _) in found.items()]):
                 break
             level += 1
+        if number:
+            grown_from.unpersist()
         for tree in trees:
             tree.close(min(level, tree.depth))
         ended = [i for i in going if valid is not None and number and (number == max_trees or stops(fits[i].curve))]
@@ -429,9 +469,12 @@ def boost(train: DataFrame, valid: DataFrame | None, fits: list[Boosting], max_t
             fits[i].trees.append(tree)
         if not going or (valid is None and number + 1 == max_trees):
             break
-        before, state = state, state.map(lambda block, kept=kept: advanced(block, kept)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        # Cuts the lineage, which would otherwise grow with every tree.
-        state.localCheckpoint()
+        added = [*added, kept]
+        if len(added) == WRITTEN_AFTER:
+            before, state = state, state.map(lambda block, added=added: advanced(block, added)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+            # Cuts the lineage, which would otherwise grow with every tree.
+            state.localCheckpoint()
+            added = []
     state.unpersist()
     for i in going:
         finished(i, fits[i], limits)

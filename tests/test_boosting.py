@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from datetime import date
 
@@ -106,6 +107,30 @@ def test_a_level_is_known_from_the_smaller_children(number):
         assert (boosting.with_siblings(sums(level, counted), sums(level - 1), counted) == sums(level)).all()
 
 
+def test_later_trees_count_the_same_from_fewer_bytes():
+    rng, rows = np.random.default_rng(9), 6000
+    values = rng.integers(0, 32, (13, rows)).astype(np.uint8)
+    bins = boosting.Bins([np.arange(31.0)] * 13, rows)
+    block = boosting.Block(values, rng.integers(2**32, size=rows, dtype=np.uint32), rng.random(rows) < 0.1, rng.normal(size=(2, rows)))
+    fits, tree = [boosting.Rules(3, 0.05, 0.6, 1.0, 42), boosting.Rules(3, 0.05, 0.9, 1.0, 42)], boosting.Tree(3)
+    tree.feature[0], tree.cut[0] = 2, 10
+    found = boosting.drawn(block, fits, 3)
+    for i, rules in enumerate(fits):
+        whole = boosting.histogram(block, i, rules, 3, tree, 1, bins, bins.combined(values))
+        assert (boosting.histogram(found, i, rules, 3, tree, 1, bins, bins.combined(found.bins)) == whole).all()
+        assert found.missed[i] == np.abs(block.error[i][block.valid]).sum()
+    assert len(pickle.dumps(found, 5)) < len(pickle.dumps(block, 5)) / 2
+
+
+def test_predictions_added_up_later_are_the_same(rows, monkeypatch):
+    train, valid = rows.where("store_id % 4 > 0"), rows.where("store_id % 4 = 0")
+    curves = []
+    for trees in (1, 4):
+        monkeypatch.setattr(boosting, "WRITTEN_AFTER", trees)
+        curves.append(m.fit_early_stopping(train, valid, PARAMS[0], ModelSettings(max_trees=6, patience=6)).curve)
+    assert len(curves[0]) == 6 and curves[0] == pytest.approx(curves[1], abs=1e-12)
+
+
 def test_tasks_or_the_driver_add_up_the_same_histograms(rows, monkeypatch):
     train, valid = rows.where("store_id % 4 > 0"), rows.where("store_id % 4 = 0")
     curves = []
